@@ -34,9 +34,9 @@ def clean_communications(comm: DataFrame) -> DataFrame:
     )
 
 
-def cleaned_core(comm: DataFrame) -> DataFrame:
-    """The cleaned columns most analytics need, without parsing days or subjects."""
-    return comm.select("comm_id", "file_id", clean_user_id(F.col("user_id")).alias("user_id"),
+def cleaned_core(comm: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The cleaned columns most analytics need (plus ``keep``), without parsing days or subjects."""
+    return comm.select(*keep, "comm_id", "file_id", clean_user_id(F.col("user_id")).alias("user_id"),
                        canonical_estado(F.col("estado")).alias("estado"),
                        clean_channel(F.col("channel")).alias("channel"), "event_at")
 
