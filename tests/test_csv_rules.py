@@ -142,7 +142,7 @@ def test_quoted_fields_and_separators(spark):
     assert got[(1, 6)][0] == "field_count"
     assert got[(1, 7)][0] == "bad_user_id"
     assert got[(1, 8)][0] == "bad_fecha"
-    assert got[(1, 9)] == (None, [None] * 7)
+    assert got[(1, 9)] == (None, ["8"] + [None] * 6)
     assert (1, 10) not in got
     assert got[(2, 2)] == (None, ["9", "7", "2026-10-01", "Leído", "1.25", "EUR", "x,y"])
     for file_id, line_no, text, sep in lines:
