@@ -216,3 +216,20 @@ def flow_config_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     ), lambda p: p.isNotNull())
     return out.select("entity", F.coalesce(F.col("n_files"), F.lit(0)).alias("n_files"),
                       problems.alias("problems"), (F.size(problems) == 0).alias("ok"))
+
+
+def quarantine_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each rejected file would be moved: its flow's error folder plus its relative path.
+
+    The plan is what ``quarantine_files`` carries out; it needs no storage
+    access, so it can be reviewed before any file moves. Files of flows
+    without an error folder get a null destination.
+    """
+    from landgate.operators.quarantine import plan_moves
+
+    lz = LandingZone(spark, tables_dir)
+    rejected = (lz.all_verdicts().where(~F.col("valid")).select("file_id", "flow_id", "entity", "reason")
+                .join(lz.manifest().select("file_id", "path", "rel_path"), "file_id")
+                .join(lz.flows.select("flow_id", "error_path"), "flow_id"))
+    return plan_moves(rejected).join(rejected.select("file_id", "entity", "reason"), "file_id").select(
+        "file_id", "entity", "reason", "path", "destination")
