@@ -21,7 +21,7 @@ from landgate.plans.landing import DEFAULT_AS_OF, LandingZone
 from landgate.plans.pipeline import (
     NO_ERRORS, RunRecord, StageError, append_run_records, batch_pipeline, derive_columns,
 )
-from landgate.session import work_dir
+from landgate.session import keep_keys, materialize, work_dir
 from landgate.sources.sinks import write_parquet
 
 DEFAULT_LOAD_TIME = dt.datetime(2027, 1, 1, 0, 0, 0)
@@ -49,9 +49,13 @@ def flow_files(lz: LandingZone, flow_id: int, as_of=None) -> DataFrame:
 
 
 def accepted_parquet_rows(lz: LandingZone, verdicts: DataFrame, columns: list[str]) -> DataFrame:
-    """Stored rows of files with a valid verdict: ``file_id`` then the contract columns."""
-    ok = verdicts.where("valid").select("file_id")
-    rows = lz.t.communications.join(ok, "file_id", "left_semi")
+    """Stored rows of files with a valid verdict: ``file_id`` then the contract columns.
+
+    The verdicts are computed once; the accepted file ids then filter the
+    stored rows where they are read.
+    """
+    ok = materialize(verdicts.where("valid").select("file_id"))
+    rows = keep_keys(lz.t.communications, ok, "file_id")
     present = set(lz.t.communications.columns)
     return rows.select("file_id", *[F.col(c) if c in present else F.lit(None).alias(c) for c in columns])
 
@@ -88,8 +92,8 @@ def state_counts_accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
     lz = LandingZone(spark, tables_dir)
     verdicts = lz.parquet_verdicts().where("valid").select("file_id", "flow_id")
     contract1 = lz.flows.where(F.col("contract_id") == 1).select("flow_id")
-    ok = verdicts.join(contract1, "flow_id", "left_semi").select("file_id")
-    rows = m.cleaned_core(lz.t.communications.join(ok, "file_id", "left_semi"))
+    ok = materialize(verdicts.join(contract1, "flow_id", "left_semi").select("file_id"))
+    rows = m.cleaned_core(keep_keys(lz.t.communications, ok, "file_id"))
     return rows.groupBy("estado").agg(
         F.count("*").alias("n_rows"), F.count_distinct("comm_id").alias("n_messages"),
         F.count_distinct("user_id").alias("n_users"))
@@ -112,9 +116,9 @@ def table_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows each flow's trusted table holds after a full load (all files accepted so far)."""
     lz = LandingZone(spark, tables_dir)
     selected = lz.selected()
-    pv = lz.parquet_verdicts(selected).where("valid").select("file_id", "flow_id")
-    parquet_rows = (lz.t.communications.select("file_id").join(pv, "file_id")
-                    .groupBy("flow_id").agg(F.count("*").alias("n")))
+    pv = materialize(lz.parquet_verdicts(selected).where("valid").select("file_id", "flow_id"))
+    per_file = lz.t.communications.groupBy("file_id").agg(F.count("*").alias("n"))
+    parquet_rows = per_file.join(pv, "file_id").groupBy("flow_id").agg(F.sum("n").alias("n"))
     cv = lz.csv_verdicts(selected).where("valid").select("file_id", "flow_id")
     csv_rows = lz.csv_records(cv).where("is_record").join(cv, "file_id").groupBy("flow_id").agg(F.count("*").alias("n"))
     counts = parquet_rows.unionByName(csv_rows).groupBy("flow_id").agg(F.sum("n").alias("n"))

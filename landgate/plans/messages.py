@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from landgate.operators import manifest as mf
 from landgate.operators import messages as m
-from landgate.session import work_dir
+from landgate.session import MAX_BROADCAST_FILES, bounded_broadcast, work_dir
 from landgate.sources.tables import Landing
 
 
@@ -27,9 +27,14 @@ def latest_state_per_communication(spark: SparkSession, tables_dir: str) -> Data
 
 
 def files_with_entity(t: Landing) -> DataFrame:
-    """``(file_id, flow_id, entity, contract_id, updated_at)``, one row per listed file."""
+    """``(file_id, flow_id, entity, contract_id, updated_at)``, one row per listed file.
+
+    One row per landed object, so far smaller than the rows stored in the
+    objects; it is broadcast to joins with message rows after a size check.
+    """
     flows = t.flows.select("flow_id", "entity", "contract_id")
-    return mf.distinct_listing(t.landed_files).select("file_id", "flow_id", "updated_at").join(flows, "flow_id")
+    files = mf.distinct_listing(t.landed_files).select("file_id", "flow_id", "updated_at").join(flows, "flow_id")
+    return bounded_broadcast(files, MAX_BROADCAST_FILES)
 
 
 def late_rows(spark: SparkSession, tables_dir: str, threshold_hours: float = 48.0) -> DataFrame:

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 # Dimension tables (flows, contracts) hold one row per configured flow or field.
 # A broadcast of more rows than this is refused and left to the planner.
 MAX_BROADCAST_ROWS = 100_000
+# File-id sets (one row per landed file) are broadcast up to this many rows,
+# a few tens of megabytes; larger sets fall back to a shuffle join.
+MAX_BROADCAST_FILES = 2_000_000
 
 
 def build_session(master: str = "local[*]", app: str = "landgate", shuffle_partitions: int = 8,
@@ -68,3 +71,19 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a checkpoint in the shared folder."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def keep_keys(rows: DataFrame, keys: DataFrame, on: str | list[str], max_rows: int = MAX_BROADCAST_FILES) -> DataFrame:
+    """Rows whose key appears in ``keys`` (a semi join).
+
+    The key set is broadcast when its checked size allows, so the large side
+    is filtered where it is read instead of being shuffled; past the bound the
+    planner's shuffle join (with its runtime filters) takes over.
+    """
+    return rows.join(bounded_broadcast(keys, max_rows), on, "left_semi")
