@@ -220,7 +220,7 @@ def ingest_parquet_flow(spark: SparkSession, tables_dir: str, entity: str = "com
     return spark.read.parquet(trusted)
 
 
-def ingest_csv_flow(spark: SparkSession, tables_dir: str, entity: str = "recibos_norte",
+def ingest_csv_flow(spark: SparkSession, tables_dir: str, entity: str = "recibos_oeste",
                     as_of=DEFAULT_AS_OF, load_time=DEFAULT_LOAD_TIME, descripcion: str = "Holis",
                     out_dir: str | None = None) -> DataFrame:
     """Batch flow of one CSV entity; returns the trusted table after the run."""
