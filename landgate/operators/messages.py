@@ -150,16 +150,16 @@ def approx_distinct_users_daily(comm: DataFrame, lg_config_k: int = 14) -> DataF
 
 
 def approx_heavy_recipients(comm: DataFrame, share: float = 0.01) -> DataFrame:
-    """Users holding more than ``share`` of all rows.
+    """Users holding more than ``share`` of all rows with a user.
 
     Counts come from one grouped aggregation with map-side combining, so they
-    are exact (well inside any count-error bound) and the total is summed from
-    the per-user counts rather than by a second scan.
+    are exact (well inside any count-error bound). The total is a scalar
+    subquery of partial counts, so no step gathers all users in one task.
     """
-    users = (comm.select(clean_user_id(F.col("user_id")).alias("user_id")).where(F.col("user_id").isNotNull())
-             .groupBy("user_id").agg(F.count("*").alias("n")))
-    total = F.sum("n").over(Window.partitionBy())
-    return (users.withColumn("_total", total).where(F.col("n") > F.lit(share) * F.col("_total"))
+    rows = comm.select(clean_user_id(F.col("user_id")).alias("user_id")).where(F.col("user_id").isNotNull())
+    users = rows.groupBy("user_id").agg(F.count("*").alias("n"))
+    total = rows.agg(F.count("*")).scalar()
+    return (users.where(F.col("n") > F.lit(share) * total)
             .select("user_id", F.col("n").cast("double").alias("approx_rows")))
 
 
