@@ -251,3 +251,37 @@ def run_all_flows(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, loa
              r.execution_error) for r in records]
     return spark.createDataFrame(
         rows, "entity string, batch_id long, num_output_rows long, data_error string, execution_error string")
+
+
+def read_accepted(spark: SparkSession, tables_dir: str, contract_id: int = 1) -> DataFrame:
+    """Rows of every accepted file of the Parquet flows with one contract, under that contract."""
+    lz = LandingZone(spark, tables_dir)
+    flows = lz.flows.where((F.col("source_format") == "parquet") & (F.col("contract_id") == contract_id))
+    files = lz.selected().join(flows.select("flow_id"), "flow_id", "left_semi")
+    return accepted_parquet_rows(lz, lz.parquet_verdicts(files), contract_columns(lz, contract_id))
+
+
+def batch_pipeline_job(spark: SparkSession, tables_dir: str, descripcion: str = "Holis", load_time=DEFAULT_LOAD_TIME,
+                       out_dir: str | None = None) -> DataFrame:
+    """Extract the stored message rows, apply two transforms in order, load them as Parquet.
+
+    The first transform adds the description, the second the load time and
+    drops the nested columns; the run record is appended beside the table.
+    Returns the loaded table.
+    """
+    t = LandingZone(spark, tables_dir).t
+    out_dir = out_dir or work_dir(spark, "pipeline")
+    table = f"{out_dir}/trusted"
+
+    def add_description(df: DataFrame) -> DataFrame:
+        return df.withColumn("descripcion", F.lit(descripcion))
+
+    def add_load_time(df: DataFrame) -> DataFrame:
+        return derive_columns(descripcion, load_time, drop=("recipient", "tags"))(df.drop("descripcion"))
+
+    record = batch_pipeline("communications", lambda: t.communications, [add_description, add_load_time],
+                            lambda df: {"numOutputRows": write_parquet(df, table, "overwrite")})
+    append_run_records(spark, f"{out_dir}/runs", [record])
+    if record.execution_error != NO_ERRORS:
+        raise StageError("Load", record.execution_error)
+    return spark.read.parquet(table)
