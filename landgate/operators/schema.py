@@ -70,20 +70,14 @@ def nested_schema_diff(file_fields: DataFrame, files: DataFrame, contract_fields
     """
     pairs = paired_fields(file_fields, files, contract_fields)
     diffs = pairs.withColumn("kind", _kind(False)).where(F.col("kind").isNotNull())
-    # A file has as many differences as it has fields at most, so one file's
-    # differences fit in one row; dropping those below another needs them together.
-    per_file = diffs.groupBy("file_id").agg(
-        F.collect_list(F.struct("path", "kind", "expected", "actual")).alias("d"))
-
-    def below_another(x):
-        return F.exists(F.col("d"), lambda y: (F.size(y["path"]) < F.size(x["path"]))
-                        & (F.slice(x["path"], F.lit(1), F.size(y["path"])) == y["path"]))
-
-    kept = per_file.select("file_id", F.explode(F.filter("d", lambda x: ~below_another(x))).alias("x"))
-    return kept.select(
-        "file_id", F.col("x.path").alias("path"), F.array_join("x.path", ".").alias("field"),
-        F.col("x.kind").alias("kind"), F.col("x.expected").alias("expected"), F.col("x.actual").alias("actual"),
-    )
+    # Each difference's proper ancestors; one that is itself a difference hides it.
+    ancestors = F.when(F.size("path") > 1, F.transform(F.sequence(F.lit(1), F.size("path") - 1),
+                                                       lambda i: F.slice("path", F.lit(1), i)))
+    below = (diffs.select("file_id", "path", F.explode(ancestors).alias("ancestor"))
+             .join(diffs.select("file_id", F.col("path").alias("ancestor")), ["file_id", "ancestor"], "left_semi")
+             .select("file_id", "path"))
+    kept = diffs.join(below, ["file_id", "path"], "left_anti")
+    return kept.select("file_id", "path", F.array_join("path", ".").alias("field"), "kind", "expected", "actual")
 
 
 def contract_field_conformance(file_fields: DataFrame, files: DataFrame, contract_fields: DataFrame) -> DataFrame:
