@@ -108,11 +108,17 @@ def stale_tables(history: DataFrame, as_of, days: int = 7) -> DataFrame:
                     whole_days_between(as_of_ts, F.col("last_data_commit")).alias("idle_days")))
 
 
+VERSION_BLOCK = 1024
+
+
 def history_integrity(history: DataFrame) -> DataFrame:
     """Versions, gaps, repeated entries and commits timed before their predecessor.
 
-    The predecessor comparison runs in a window per table; a table's history
-    is one row per commit, so its size is bounded by the table's commit rate.
+    A commit's predecessor is the greatest present version below it. So that
+    one table with a very long history does not land in one task, versions are
+    cut into blocks: predecessors are found inside each block (a window per
+    table and block), and the first version of a block takes the last commit
+    of the nearest earlier block (a window over the few block rows per table).
     """
     raw = history.groupBy("table_path").agg(
         F.count("*").alias("_rows"),
@@ -121,9 +127,16 @@ def history_integrity(history: DataFrame) -> DataFrame:
         F.bool_and(F.col("operation").isin(MAINTENANCE_OPERATIONS)).alias("maintenance_only"),
         F.count_distinct(F.when(F.col("version") >= 0, F.col("version"))).alias("_non_negative"),
     )
-    w = Window.partitionBy("table_path").orderBy("version")
-    steps = (distinct_commits(history).select("table_path", "version", "committed_at")
-             .withColumn("_prev", F.lag("committed_at").over(w))
+    commits = (distinct_commits(history).select("table_path", "version", "committed_at")
+               .withColumn("blk", F.floor(F.col("version") / VERSION_BLOCK)))
+    inside = Window.partitionBy("table_path", "blk").orderBy("version")
+    commits = commits.withColumn("_prev", F.lag("committed_at").over(inside))
+    blocks = (commits.groupBy("table_path", "blk")
+              .agg(F.min("version").alias("version"), F.max_by("committed_at", "version").alias("_last"))
+              .withColumn("_before", F.lag("_last").over(Window.partitionBy("table_path").orderBy("blk")))
+              .select("table_path", "blk", "version", "_before"))
+    steps = (commits.join(blocks, ["table_path", "blk", "version"], "left")
+             .withColumn("_prev", F.coalesce("_prev", "_before"))
              .groupBy("table_path").agg(
                  F.count_if((F.col("version") > 0) & (F.col("committed_at") < F.col("_prev"))).alias("out_of_order"),
                  F.count_if((F.col("version") > 0) & (F.col("committed_at") == F.col("_prev"))).alias("tied")))

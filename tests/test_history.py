@@ -53,3 +53,12 @@ def test_history_integrity_counts_gaps_repeats_and_order(spark):
     r = h.history_integrity(history(spark, rows)).collect()[0]
     assert (r.n_versions, r.max_version, r.missing_versions, r.repeated_rows, r.out_of_order, r.tied,
             r.maintenance_only) == (3, 3, 1, 1, 1, 1, False)
+
+
+def test_predecessors_cross_version_blocks(spark):
+    # versions straddle block edges and skip whole blocks; out-of-order commits sit on the edges
+    versions = [0, 1, 1023, 1024, 1030, 5000, 5001]
+    times = {0: 0, 1: 1, 1023: 2, 1024: 1, 1030: 3, 5000: 2, 5001: 2}
+    rows = [("t", v, T0 + dt.timedelta(hours=times[v]), "WRITE", {}) for v in versions]
+    r = h.history_integrity(history(spark, rows)).collect()[0]
+    assert (r.n_versions, r.max_version, r.missing_versions, r.out_of_order, r.tied) == (7, 5001, 4995, 2, 1)
