@@ -157,3 +157,63 @@ def test_receipt_costs_are_exact_decimals(spark, sf001):
     valid = landing.validate_csv(spark, sf001).where("valid").select("file_id")
     records = landing.csv_structure(spark, sf001).join(valid, "file_id").agg(F.sum("n_records")).first()[0]
     assert total == records
+
+
+def csv_files_brute(tables_dir: str):
+    con = duckdb.connect()
+    return con.execute(f"""
+        WITH f AS (SELECT DISTINCT ON (file_id) * FROM read_parquet('{tables_dir}/landed_files.parquet')),
+        fl AS (SELECT * FROM read_parquet('{tables_dir}/flows.parquet'))
+        SELECT f.file_id, f.uri FROM f JOIN fl USING (flow_id)
+        WHERE fl.source_format = 'csv' AND NOT (ends_with(f.uri, '/') OR regexp_extract(f.uri, '[^/]*$') = '_SUCCESS')
+    """).fetchall()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_csv_verdicts_and_receipts_match_brute_force(spark, scale):
+    import decimal
+
+    tables = tables_of(scale)
+    records = expected_bad_rows(tables)
+    malformed = {}
+    for (file_id, _), (problem, _) in records.items():
+        malformed[file_id] = malformed.get(file_id, 0) + (problem is not None)
+    expected = {}
+    for file_id, uri in csv_files_brute(tables):
+        name = uri.rsplit("/", 1)[-1]
+        if not uri.endswith(".csv"):
+            reason = "wrong_extension"
+        elif name.startswith(("_", ".")):
+            reason = "unreadable"
+        elif malformed.get(file_id, 0) > 0:
+            reason = "schema_mismatch"
+        else:
+            reason = None
+        n = malformed.get(file_id, 0) if reason in (None, "schema_mismatch") else 0
+        expected[file_id] = (reason, n)
+    got = {r.file_id: (r.reason, r.n_malformed) for r in landing.validate_csv(spark, tables).collect()}
+    assert got == expected
+
+    valid = {f for f, (reason, _) in expected.items() if reason is None}
+    totals = {}
+    con = duckdb.connect()
+    lines = con.execute(f"""
+        SELECT l.file_id, l.line_no, l.line, coalesce(fl.read_options['sep'], ',')
+        FROM read_parquet('{tables}/csv_lines.parquet') l
+        JOIN (SELECT DISTINCT ON (file_id) * FROM read_parquet('{tables}/landed_files.parquet')) f USING (file_id)
+        JOIN read_parquet('{tables}/flows.parquet') fl USING (flow_id)""").fetchall()
+    for file_id, line_no, line, sep in lines:
+        text = line[:-1] if line.endswith("\r") else line
+        if file_id not in valid or line_no == 1 or text == "":
+            continue
+        _, fields = problem_of(text, sep)
+        currency = fields[5] or None
+        fecha = dt.date.fromisoformat(fields[2]) if fields[2] else None
+        key = (currency, fecha)
+        n, ids, cost = totals.get(key, (0, set(), None))
+        if fields[4]:
+            cost = (cost or decimal.Decimal(0)) + decimal.Decimal(fields[4]).quantize(decimal.Decimal("0.0001"))
+        totals[key] = (n + 1, ids | {fields[0] or None}, cost)
+    got = {(r.currency, r.fecha): (r.n_receipts, r.n_messages, r.total_cost)
+           for r in flows.receipt_costs_daily(spark, tables).collect()}
+    assert got == {k: (n, len({i for i in ids if i is not None}), c) for k, (n, ids, c) in totals.items()}
