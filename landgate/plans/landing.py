@@ -203,7 +203,7 @@ def flow_config_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     selected = lz.selected()
     n_files = selected.groupBy("flow_id").agg(F.count("*").alias("n_files"))
     header = (lz.t.csv_lines.where(F.col("line_no") == 1)
-              .select("file_id", F.regexp_replace(strip_cr(F.col("line")), "^﻿", "").alias("header")))
+              .select("file_id", F.regexp_replace(strip_cr(F.col("line")), "^\ufeff", "").alias("header")))
     csv_flows = flows.where(F.col("source_format") == "csv").select("flow_id", separator(F.col("read_options")).alias("sep"))
     sep_seen = (selected.select("file_id", "flow_id").join(header, "file_id").join(csv_flows, "flow_id")
                 .groupBy("flow_id").agg(F.max(F.col("header").contains(F.col("sep"))).alias("sep_seen")))
