@@ -37,6 +37,29 @@ def build_session(master: str = "local[*]", app: str = "landgate", shuffle_parti
     return spark
 
 
+def cluster_settings(total_cores: int, input_bytes: int, target_partition_bytes: int = 256 << 20) -> dict:
+    """Spark settings sized for a cluster and an input volume.
+
+    Shuffles start with enough partitions that each holds about
+    ``target_partition_bytes`` of input (at least two per core) and adaptive
+    execution coalesces the small ones; skewed join partitions are split;
+    scans read splits of the same size. Use with ``build_session(extra=...)``
+    or a cluster's defaults.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+        "spark.sql.session.timeZone": "UTC",
+    }
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
