@@ -65,16 +65,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this setting must name shared storage. Only a local-mode
     session without the setting gets a private folder, so tests and
-    single-machine runs work out of the box.
+    single-machine runs work out of the box. The folder also becomes the
+    checkpoint directory of the session's context when none is set.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running landgate jobs")
-    root = tempfile.mkdtemp(prefix="landgate-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running landgate jobs")
+        root = tempfile.mkdtemp(prefix="landgate-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
