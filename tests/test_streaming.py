@@ -84,3 +84,17 @@ def test_windowed_counts_equal_batch_counts(spark, scratch):
     want = {tuple(r) for r in batch.groupBy(F.window("event_at", "1 hour").start.alias("w"), "estado")
             .agg(F.count("*"), F.count_distinct("comm_id")).collect()}
     assert got == want
+
+
+def test_upsert_compaction_and_replay_keep_the_same_table(spark, scratch):
+    rows = messages(10)
+    src, table, ck = f"{scratch}/src", f"{scratch}/table", f"{scratch}/ck"
+    land(spark, src, rows, 0)
+    st.latest_state_upsert(si.file_stream(spark, src, DDL, max_files_per_trigger=1), table, ck, compact_every=1)
+    compacted = {tuple(r) for r in st.latest_state_table(spark, table).collect()}
+    want = {tuple(r) for r in m.latest_state_per_communication(spark.createDataFrame(rows, DDL)).collect()}
+    assert compacted == want
+    # replaying from a fresh checkpoint over the same table rewrites the same deltas and bases
+    st.latest_state_upsert(si.file_stream(spark, src, DDL, max_files_per_trigger=1), table, f"{scratch}/ck2",
+                           compact_every=3)
+    assert {tuple(r) for r in st.latest_state_table(spark, table).collect()} == want
