@@ -10,5 +10,5 @@ SELECT comm_id, file_id, nullif(trim(user_id), '') AS user_id,
             WHEN 'enviado' THEN 'Enviado' WHEN 'leido' THEN 'Leído' WHEN 'rebotado' THEN 'Rebotado'
             WHEN 'fallido' THEN 'Fallido' END AS estado,
        fecha_day, fecha_day IS NOT NULL AS fecha_ok, lower(trim(channel)) AS channel,
-       regexp_replace(subject, '^[ \t]+|[ \t]+$', '', 'g') AS subject, event_at
+       regexp_replace(subject, '^[ \t]+|[ \t]+$', '', 'g') AS subject, timezone('UTC', event_at) AS event_at
 FROM d

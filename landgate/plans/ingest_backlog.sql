@@ -7,6 +7,6 @@ s AS (SELECT fl.entity, f.size_bytes, f.updated_at FROM f JOIN flows fl USING (f
       WHERE NOT (ends_with(uri, '/') OR regexp_extract(uri, '[^/]*$') = '_SUCCESS')),
 p AS (SELECT s.entity, count(*) AS n_files, sum(size_bytes) AS total_bytes, min(updated_at) AS oldest_pending
       FROM s LEFT JOIN ls USING (entity) WHERE ls.last_success IS NULL OR s.updated_at > ls.last_success GROUP BY 1)
-SELECT fl.entity, ls.last_success, coalesce(p.n_files, 0) AS n_files, coalesce(p.total_bytes, 0) AS total_bytes,
-       p.oldest_pending
+SELECT fl.entity, timezone('UTC', ls.last_success) AS last_success, coalesce(p.n_files, 0) AS n_files,
+       coalesce(p.total_bytes, 0) AS total_bytes, timezone('UTC', p.oldest_pending) AS oldest_pending
 FROM flows fl LEFT JOIN ls USING (entity) LEFT JOIN p USING (entity)

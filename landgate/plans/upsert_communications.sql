@@ -14,4 +14,4 @@ r AS (SELECT *, min(user_id) OVER (PARTITION BY src, comm_id) AS min_user,
       FROM c),
 s AS (SELECT src, comm_id, estado, event_at, file_id, coalesce(user_id, min_user) AS user_id, channel FROM r WHERE n = 1),
 m AS (SELECT *, row_number() OVER (PARTITION BY comm_id ORDER BY src DESC) AS k FROM s)
-SELECT comm_id, estado, event_at, file_id, user_id, channel FROM m WHERE k = 1
+SELECT comm_id, estado, timezone('UTC', event_at) AS event_at, file_id, user_id, channel FROM m WHERE k = 1
