@@ -73,9 +73,12 @@ def test_scan_parquet_fills_absent_and_matches_case(spark, landing):
     assert {r.file_id for r in rows} == {r.file_id for r in cat.collect()}
 
 
-def test_scan_refuses_hidden_files(spark, landing):
-    with pytest.raises(MalformedFileError):
-        scan_parquet(spark, catalog(spark, landing).where(F.col("path").contains("_hidden")), "comm_id string")
+def test_scan_reads_hidden_files_instead_of_skipping_them(spark, landing):
+    cat = catalog(spark, landing).where(F.col("path").rlike("(_hidden|good)\\.parquet$"))
+    rows = scan_parquet(spark, cat, "comm_id string, USER_ID string, fecha date").collect()
+    assert sorted((r.comm_id, r.USER_ID, r.fecha) for r in rows) == [("1", "7", None), ("1", "7", None),
+                                                                    ("2", None, None), ("2", None, None)]
+    assert len({r.file_id for r in rows}) == 2
 
 
 def csv_files(spark, tmp_path, texts, sep=","):
