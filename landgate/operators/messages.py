@@ -43,11 +43,10 @@ def cleaned_core(comm: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 def dedupe_communications(comm: DataFrame) -> DataFrame:
     """One row per distinct message row, with how many times it occurred."""
-    cols = [c for c in MESSAGE_COLUMNS]
-    return comm.groupBy(*cols).agg(F.count("*").alias("n_copies"))
+    return comm.groupBy(*MESSAGE_COLUMNS).agg(F.count("*").alias("n_copies"))
 
 
-def _latest_order(cleaned: DataFrame | None = None) -> Column:
+def _latest_order() -> Column:
     """Ordering of a message's rows: event time (null lowest), state rank, file id."""
     return F.struct(F.col("event_at").isNotNull(), F.col("event_at"), state_rank(F.col("estado")), F.col("file_id"))
 
