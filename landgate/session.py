@@ -43,8 +43,8 @@ def cluster_settings(total_cores: int, input_bytes: int, target_partition_bytes:
     Shuffles start with enough partitions that each holds about
     ``target_partition_bytes`` of input (at least two per core) and adaptive
     execution coalesces the small ones; skewed join partitions are split;
-    scans read splits of the same size. Use with ``build_session(extra=...)``
-    or a cluster's defaults.
+    scans read splits of the same size; streaming state goes to RocksDB. Use
+    with ``build_session(extra=...)`` or a cluster's defaults.
     """
     partitions = max(2 * total_cores, -(-input_bytes // target_partition_bytes))
     return {
@@ -57,6 +57,11 @@ def cluster_settings(total_cores: int, input_bytes: int, target_partition_bytes:
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
         "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
         "spark.sql.session.timeZone": "UTC",
+        # Streaming state (per-message keys in windowed counts and de-duplication)
+        # lives in RocksDB on local disk rather than on the executor heap.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
 
 
