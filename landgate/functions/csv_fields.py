@@ -31,11 +31,29 @@ def strip_cr(line: Column) -> Column:
     return F.regexp_replace(line, "\r$", "")
 
 
-def split_fields(line: Column, sep: Column) -> Column:
-    """Raw fields of a record (quotes still on) as array<string>."""
+def field_pattern(sep: str) -> str:
+    """Regular expression matching one separator and the field after it."""
+    esc = sep if sep.isalnum() else "\\" + sep
+    return f'{esc}("(?:[^"]|"")*"(?={esc}|$)|[^{esc}]*)'
+
+
+def split_fields(line: Column, sep: Column, known_seps: list[str] | None = None) -> Column:
+    """Raw fields of a record (quotes still on) as array<string>.
+
+    With ``known_seps`` each separator gets its own literal pattern, compiled
+    once; otherwise the pattern is built per row from ``sep``.
+    """
+    text = F.concat(sep, line)
     esc = F.when(sep.rlike("^[A-Za-z0-9]$"), sep).otherwise(F.concat(F.lit("\\"), sep))
     pattern = F.concat(esc, F.lit('("(?:[^"]|"")*"(?='), esc, F.lit('|$)|[^'), esc, F.lit("]*)"))
-    return F.regexp_extract_all(F.concat(sep, line), pattern, F.lit(1))
+    per_row = F.regexp_extract_all(text, pattern, F.lit(1))
+    if not known_seps:
+        return per_row
+    out = None
+    for s in known_seps:
+        branch = F.regexp_extract_all(text, F.lit(field_pattern(s)), F.lit(1))
+        out = F.when(sep == s, branch) if out is None else out.when(sep == s, branch)
+    return out.otherwise(per_row)
 
 
 def unclosed_quote(raw_fields: Column) -> Column:
@@ -63,7 +81,7 @@ def is_decimal_text(c: Column) -> Column:
     return c.rlike(_DECIMAL)
 
 
-def parse_records(lines, sep_col: str = "sep"):
+def parse_records(lines, sep_col: str = "sep", known_seps: list[str] | None = None):
     """Add record analysis to a frame of (file_id, line_no, line, sep).
 
     Adds ``text`` (line without a trailing CR), ``is_record`` (not the header,
@@ -73,7 +91,8 @@ def parse_records(lines, sep_col: str = "sep"):
     text = strip_cr(F.col("line"))
     df = lines.withColumn("text", text)
     df = df.withColumn("is_record", (F.col("line_no") > 1) & (F.col("text") != ""))
-    df = df.withColumn("raw_fields", F.when(F.col("is_record"), split_fields(F.col("text"), F.col(sep_col))))
+    df = df.withColumn("raw_fields", F.when(F.col("is_record"),
+                                            split_fields(F.col("text"), F.col(sep_col), known_seps)))
     df = df.withColumn("fields", F.transform("raw_fields", field_value))
     user, fecha, cost = F.col("fields")[1], F.col("fields")[2], F.col("fields")[4]
     n = F.size("raw_fields")

@@ -77,13 +77,14 @@ def validate_parquet(candidates: DataFrame, readable_ids: DataFrame, diffs: Data
     )
 
 
-def parsed_csv_records(csv_files: DataFrame, csv_lines: DataFrame) -> DataFrame:
+def parsed_csv_records(csv_files: DataFrame, csv_lines: DataFrame, known_seps: list[str] | None = None) -> DataFrame:
     """Lines of the given CSV files analysed as records under each flow's separator.
 
-    ``csv_files`` holds ``(file_id, sep)``.
+    ``csv_files`` holds ``(file_id, sep)``; ``known_seps`` lists the separators
+    the flows declare, so each gets one compiled pattern.
     """
     lines = csv_lines.join(csv_files.select("file_id", "sep"), "file_id")
-    return parse_records(lines)
+    return parse_records(lines, known_seps=known_seps)
 
 
 def csv_structure(records: DataFrame) -> DataFrame:

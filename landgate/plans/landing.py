@@ -52,7 +52,12 @@ class LandingZone:
 
     def csv_records(self, csv_files: DataFrame) -> DataFrame:
         seps = va.csv_file_separators(csv_files.select("file_id", "flow_id"), self.t.flows)
-        return va.parsed_csv_records(seps, self.t.csv_lines)
+        return va.parsed_csv_records(seps, self.t.csv_lines, self.declared_separators())
+
+    def declared_separators(self) -> list[str]:
+        """Distinct one-character separators the flows declare (a few rows of configuration)."""
+        rows = self.t.flows.select(separator(F.col("read_options")).alias("sep")).distinct().collect()
+        return sorted(r["sep"] for r in rows if r["sep"] is not None and len(r["sep"]) == 1)
 
     def csv_verdicts(self, selected: DataFrame | None = None) -> DataFrame:
         cands = self.candidates("csv", selected)
