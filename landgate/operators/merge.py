@@ -59,6 +59,22 @@ def merge_counts(target: DataFrame, source: DataFrame, keys: list[str], group_by
         F.count("*").alias("num_rows"))
 
 
+def tagged_merge_counts(rows: DataFrame, keys: list[str], is_source: Column,
+                        group_by: list[str] | None = None) -> DataFrame:
+    """Merge counters straight from rows tagged as target or source.
+
+    Each key is reduced to one presence flag per side in a single
+    aggregation (combined map-side), so a key repeated within a side is
+    counted once by construction: updated keys are on both sides, inserted
+    keys on the source side only, and ``num_rows`` counts every key.
+    """
+    per_key = rows.groupBy(*keys).agg(F.max(~is_source).alias("_t"), F.max(is_source).alias("_s"))
+    return per_key.groupBy(*(group_by or [])).agg(
+        F.count_if(F.col("_t") & F.col("_s")).alias("num_rows_updated"),
+        F.count_if(F.col("_s") & ~F.col("_t")).alias("num_rows_inserted"),
+        F.count("*").alias("num_rows"))
+
+
 def merge_into(target: DataFrame, source: DataFrame, keys: list[str], out_path: str,
                replace_when: Column | None = None, check_unique: bool = True) -> dict:
     """Write the merge of ``source`` into ``target`` to ``out_path``; return its counters."""
