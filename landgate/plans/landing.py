@@ -238,3 +238,23 @@ def quarantine_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
                 .join(lz.flows.select("flow_id", "error_path"), "flow_id"))
     return plan_moves(rejected).join(rejected.select("file_id", "entity", "reason"), "file_id").select(
         "file_id", "entity", "reason", "path", "destination")
+
+
+def rejection_rate_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per flow and UTC landing day: files judged, files rejected, rejection rate and rejections by reason.
+
+    Verdicts of both formats over the selected files, so a flow whose files
+    start failing shows up on the day it happens.
+    """
+    lz = LandingZone(spark, tables_dir)
+    verdicts = lz.all_verdicts().join(lz.manifest().select("file_id", "modified_at"), "file_id")
+    per_file = verdicts.select("entity", utc_date(F.col("modified_at")).alias("day"), "valid", "reason")
+    by_reason = (per_file.where(~F.col("valid")).groupBy("entity", "day", "reason").agg(F.count("*").alias("n"))
+                 .groupBy("entity", "day").agg(F.map_from_entries(F.collect_list(F.struct("reason", "n")))
+                                               .alias("by_reason")))
+    totals = per_file.groupBy("entity", "day").agg(
+        F.count("*").alias("n_files"), F.count_if(~F.col("valid")).alias("n_rejected"))
+    out = totals.join(by_reason, ["entity", "day"], "left")
+    return out.select("entity", "day", "n_files", "n_rejected",
+                      (F.col("n_rejected") / F.col("n_files")).alias("rejection_rate"),
+                      F.coalesce("by_reason", F.create_map().cast("map<string,bigint>")).alias("by_reason"))

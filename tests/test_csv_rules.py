@@ -217,3 +217,13 @@ def test_csv_verdicts_and_receipts_match_brute_force(spark, scale):
     got = {(r.currency, r.fecha): (r.n_receipts, r.n_messages, r.total_cost)
            for r in flows.receipt_costs_daily(spark, tables).collect()}
     assert got == {k: (n, len({i for i in ids if i is not None}), c) for k, (n, ids, c) in totals.items()}
+
+
+def test_rejection_rates_add_up_to_the_verdicts(spark, sf001):
+    rates = landing.rejection_rate_daily(spark, sf001)
+    totals = rates.agg(F.sum("n_files"), F.sum("n_rejected")).first()
+    verdicts = landing.validate_parquet(spark, sf001).unionByName(
+        landing.validate_csv(spark, sf001).withColumnRenamed("n_malformed", "n_diffs"))
+    assert totals[0] == verdicts.count() and totals[1] == verdicts.where(~F.col("valid")).count()
+    for r in rates.collect():
+        assert sum(r.by_reason.values()) == r.n_rejected and 0 <= r.rejection_rate <= 1
