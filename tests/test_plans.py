@@ -15,7 +15,8 @@ PURE_JOBS = {
         "file_manifest", "select_files", "recent_files", "check_extension", "relanded_files", "listing_duplicates",
         "landing_volume_daily", "schema_diff", "nested_schema_diff", "contract_field_conformance",
         "schema_drift_by_flow_day", "validate_parquet", "csv_structure", "csv_bad_rows", "validate_csv",
-        "classify_failures", "validation_summary", "rows_in_rejected_files", "flow_config_check", "quarantine_plan"]},
+        "classify_failures", "validation_summary", "rows_in_rejected_files", "flow_config_check", "quarantine_plan",
+        "rejection_rate_daily"]},
     **{n: getattr(history, n) for n in [
         "last_operation", "latest_metric", "table_metrics", "merge_totals_by_table", "commit_activity_daily",
         "stale_tables", "history_integrity"]},
