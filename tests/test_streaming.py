@@ -98,3 +98,23 @@ def test_upsert_compaction_and_replay_keep_the_same_table(spark, scratch):
     st.latest_state_upsert(si.file_stream(spark, src, DDL, max_files_per_trigger=1), table, f"{scratch}/ck2",
                            compact_every=3)
     assert {tuple(r) for r in st.latest_state_table(spark, table).collect()} == want
+
+
+def test_stop_mid_run_and_restart_delivers_each_row_once(spark, scratch):
+    import time
+
+    rows = messages()
+    src, sink, ck = f"{scratch}/src", f"{scratch}/sink", f"{scratch}/ck"
+    for wave in range(3):
+        land(spark, src, rows[wave * 10:(wave + 1) * 10] if wave < 2 else rows[20:], wave)
+    first = (si.file_stream(spark, src, DDL, max_files_per_trigger=1).writeStream.format("parquet")
+             .option("path", sink).option("checkpointLocation", ck).trigger(processingTime="1 second").start())
+    deadline = time.time() + 60
+    while not [p for p in first.recentProgress if p.get("numInputRows", 0) > 0] and time.time() < deadline:
+        time.sleep(0.2)
+    first.stop()
+    si.ingest_files(si.file_stream(spark, src, DDL), [], sink, ck)
+    got = spark.read.parquet(sink).drop("source_file")
+    want = spark.createDataFrame(rows, DDL)
+    assert got.count() == len(rows)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
