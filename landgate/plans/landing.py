@@ -23,6 +23,7 @@ class LandingZone:
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.t = Landing(spark, tables_dir)
+        self._seps: list[str] | None = None
 
     @property
     def flows(self) -> DataFrame:
@@ -56,8 +57,10 @@ class LandingZone:
 
     def declared_separators(self) -> list[str]:
         """Distinct one-character separators the flows declare (a few rows of configuration)."""
-        rows = self.t.flows.select(separator(F.col("read_options")).alias("sep")).distinct().collect()
-        return sorted(r["sep"] for r in rows if r["sep"] is not None and len(r["sep"]) == 1)
+        if self._seps is None:
+            rows = self.t.flows.select(separator(F.col("read_options")).alias("sep")).distinct().collect()
+            self._seps = sorted(r["sep"] for r in rows if r["sep"] is not None and len(r["sep"]) == 1)
+        return self._seps
 
     def csv_verdicts(self, selected: DataFrame | None = None) -> DataFrame:
         cands = self.candidates("csv", selected)
