@@ -15,6 +15,7 @@ MODULES = (landing, history, runs, messages, flows, merges)
 
 
 def jobs() -> dict:
+    """Every job of the plan modules that takes (spark, tables_dir), by name."""
     found = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
@@ -25,6 +26,7 @@ def jobs() -> dict:
 
 
 def main() -> None:
+    """Run the named job and show its first rows, or list the jobs."""
     parser = argparse.ArgumentParser(prog="python -m landgate")
     parser.add_argument("job", nargs="?")
     parser.add_argument("tables_dir", nargs="?")

@@ -28,6 +28,7 @@ def separator(read_options: Column) -> Column:
 
 
 def strip_cr(line: Column) -> Column:
+    """A line without its trailing carriage return."""
     return F.regexp_replace(line, "\r$", "")
 
 
@@ -57,6 +58,7 @@ def split_fields(line: Column, sep: Column, known_seps: list[str] | None = None)
 
 
 def unclosed_quote(raw_fields: Column) -> Column:
+    """Whether a field opens a quote that never closes on its line."""
     return F.exists(raw_fields, lambda f: f.startswith('"') & ~f.rlike(_CLOSED_QUOTED))
 
 
@@ -70,14 +72,17 @@ def field_value(raw: Column) -> Column:
 
 
 def is_integer_text(c: Column) -> Column:
+    """Base-10 integer text that fits a long."""
     return c.rlike(_INTEGER) & c.try_cast("long").isNotNull()
 
 
 def is_day_text(c: Column) -> Column:
+    """A valid yyyy-MM-dd date."""
     return c.rlike(_DAY) & F.try_to_date(c, "yyyy-MM-dd").isNotNull()
 
 
 def is_decimal_text(c: Column) -> Column:
+    """A plain decimal number (no exponent)."""
     return c.rlike(_DECIMAL)
 
 

@@ -9,6 +9,7 @@ SUCCESS_MARKER = "_SUCCESS"
 
 
 def last_segment(uri: Column) -> Column:
+    """The object name after the last slash."""
     return F.substring_index(uri, "/", -1)
 
 

@@ -44,6 +44,7 @@ def canonical_estado(c: Column) -> Column:
 
 
 def state_rank(canonical: Column) -> Column:
+    """Precedence of a canonical state when event times tie (unknown lowest)."""
     expr = None
     for state, rank in STATE_RANK.items():
         expr = F.when(canonical == state, F.lit(rank)) if expr is None else expr.when(canonical == state, F.lit(rank))
@@ -62,8 +63,10 @@ def parse_fecha(c: Column) -> Column:
 
 
 def clean_channel(c: Column) -> Column:
+    """Channel trimmed and lower-cased."""
     return F.lower(F.trim(c))
 
 
 def trim_blanks_and_tabs(c: Column) -> Column:
+    """Text without blanks and tabs at either end."""
     return F.regexp_replace(c, r"^[ \t]+|[ \t]+$", "")

@@ -48,6 +48,7 @@ def as_timestamp(value) -> Column:
 
 
 def as_date(value) -> Column:
+    """A date literal from a ``date`` or ISO text."""
     if isinstance(value, Column):
         return value
     return F.to_date(F.lit(str(value)[:10]))

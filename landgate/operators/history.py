@@ -21,6 +21,7 @@ DATA_OPERATIONS = ["WRITE", "CREATE TABLE", "MERGE", "DELETE", "UPDATE", "STREAM
 
 
 def distinct_commits(history: DataFrame) -> DataFrame:
+    """One row per table and version."""
     return history.dropDuplicates(["table_path", "version"])
 
 

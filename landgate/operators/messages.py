@@ -59,6 +59,7 @@ def latest_state_agg(prefix: str = "") -> list[Column]:
 
 
 def latest_state_columns(prefix: str = "") -> list[Column]:
+    """State columns from the aggregates of ``latest_state_agg``."""
     v = F.col(prefix + "_latest.v")
     return [v["estado"].alias("estado"), v["event_at"].alias("event_at"), v["file_id"].alias("file_id"),
             F.coalesce(v["user_id"], F.col(prefix + "_min_user")).alias("user_id"), v["channel"].alias("channel")]
@@ -71,6 +72,7 @@ def latest_state(cleaned: DataFrame, keys: tuple[str, ...] = ("comm_id",)) -> Da
 
 
 def latest_state_per_communication(comm: DataFrame) -> DataFrame:
+    """Current state of every message from the raw rows."""
     return latest_state(cleaned_core(comm)).select(*LATEST_STATE_COLUMNS)
 
 

@@ -36,6 +36,7 @@ def contract_columns(lz: LandingZone, contract_id: int) -> list[str]:
 
 
 def flow_row(lz: LandingZone, entity: str):
+    """The configuration row of one flow, by entity name."""
     rows = lz.flows.where(F.col("entity") == entity).limit(2).collect()
     if len(rows) != 1:
         raise ValueError(f"unknown flow {entity!r}")
