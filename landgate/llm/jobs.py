@@ -6,11 +6,14 @@ Every job takes ``(spark, tables_dir)``, reads whole tables and returns one Data
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landgate.llm import decontaminate, mixing, simhash, token_files, toxicity
+from landgate.llm import (
+    decontaminate, language, mixing, passages, pseudonyms, quality, simhash, token_files, toxicity,
+)
 from landgate.llm.text import fold_column, read_table
 from landgate.session import work_dir
 
@@ -55,3 +58,31 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixed_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place of every document in a mix that gives all sources the same weight."""
     return mixing.mix_order(read_table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every passage of 50 words or more that occurs more than once in the documents."""
+    return passages.repeated_passages(read_table(spark, tables_dir, "documents"), min_words=50)
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, from filters that have not seen one fold in five."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = fold_column("doc_id", 5) == 0
+    found = language.identify(docs, language.fit(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality measures and verdict of every document; at most 1% of a language's good documents are lost."""
+    judged = quality.risk_controlled(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def pseudonymised(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with personal values replaced.
+
+    The key comes from the environment variable ``PSEUDONYM_KEY``; without one, each run uses a new key.
+    """
+    key = os.environ.get("PSEUDONYM_KEY", "").encode() or secrets.token_bytes(32)
+    return pseudonyms.pseudonymise(read_table(spark, tables_dir, "documents"), key)
