@@ -7,6 +7,8 @@ quote, and a doubled quote inside it stands for one quote.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,7 +18,9 @@ RECEIPT_COLUMNS = ["comm_id", "user_id", "fecha", "estado", "cost", "currency",
 # Problems a record can have, in the order they are checked.
 PROBLEMS = ["unclosed_quote", "field_count", "bad_user_id", "bad_fecha", "bad_cost"]
 
-_CLOSED_QUOTED = r'^"(?:[^"]|"")*"$'
+# Text between quotes, quotes doubled. Possessive, so that long fields need no stack.
+_QUOTED = '"[^"]*+(?:""[^"]*+)*+"'
+_CLOSED_QUOTED = f"^{_QUOTED}$"
 _INTEGER = r"^[+-]?[0-9]+$"
 _DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -35,7 +39,7 @@ def strip_cr(line: Column) -> Column:
 def field_pattern(sep: str) -> str:
     """Regular expression matching one separator and the field after it."""
     esc = sep if sep.isalnum() else "\\" + sep
-    return f'{esc}("(?:[^"]|"")*"(?={esc}|$)|[^{esc}]*)'
+    return f"{esc}({_QUOTED}(?={esc}|$)|[^{esc}]*)"
 
 
 def split_fields(line: Column, sep: Column, known_seps: list[str] | None = None) -> Column:
@@ -46,7 +50,7 @@ def split_fields(line: Column, sep: Column, known_seps: list[str] | None = None)
     """
     text = F.concat(sep, line)
     esc = F.when(sep.rlike("^[A-Za-z0-9]$"), sep).otherwise(F.concat(F.lit("\\"), sep))
-    pattern = F.concat(esc, F.lit('("(?:[^"]|"")*"(?='), esc, F.lit('|$)|[^'), esc, F.lit("]*)"))
+    pattern = F.concat(esc, F.lit(f"({_QUOTED}(?="), esc, F.lit("|$)|[^"), esc, F.lit("]*)"))
     per_row = F.regexp_extract_all(text, pattern, F.lit(1))
     if not known_seps:
         return per_row
@@ -96,20 +100,28 @@ def parse_records(lines, sep_col: str = "sep", known_seps: list[str] | None = No
     text = strip_cr(F.col("line"))
     df = lines.withColumn("text", text)
     df = df.withColumn("is_record", (F.col("line_no") > 1) & (F.col("text") != ""))
-    df = df.withColumn("raw_fields", F.when(F.col("is_record"),
-                                            split_fields(F.col("text"), F.col(sep_col), known_seps)))
-    df = df.withColumn("fields", F.transform("raw_fields", field_value))
-    user, fecha, cost = F.col("fields")[1], F.col("fields")[2], F.col("fields")[4]
-    n = F.size("raw_fields")
-    problem = (
-        F.when(~F.col("is_record"), F.lit(None))
-        .when(unclosed_quote(F.col("raw_fields")), F.lit("unclosed_quote"))
-        .when(n != len(RECEIPT_COLUMNS), F.lit("field_count"))
+    raw = F.when(F.col("is_record"), split_fields(F.col("text"), F.col(sep_col), known_seps))
+    parsed = _bind(raw, lambda r: _bind(F.transform(r, field_value), lambda f: F.struct(
+        f.alias("fields"), _first_problem(r, f).alias("problem"))))
+    return df.withColumn("parsed", parsed).withColumns(
+        {"fields": F.col("parsed.fields"), "problem": F.col("parsed.problem")}).drop("parsed")
+
+
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _first_problem(raw_fields: Column, fields: Column) -> Column:
+    user, fecha, cost = F.get(fields, F.lit(1)), F.get(fields, F.lit(2)), F.get(fields, F.lit(4))
+    return (
+        F.when(raw_fields.isNull(), F.lit(None))
+        .when(unclosed_quote(raw_fields), F.lit("unclosed_quote"))
+        .when(F.size(raw_fields) != len(RECEIPT_COLUMNS), F.lit("field_count"))
         .when(user.isNotNull() & ~is_integer_text(user), F.lit("bad_user_id"))
         .when(fecha.isNotNull() & ~is_day_text(fecha), F.lit("bad_fecha"))
         .when(cost.isNotNull() & ~is_decimal_text(cost), F.lit("bad_cost"))
     )
-    return df.withColumn("problem", problem).drop("raw_fields")
 
 
 def typed_receipt_columns() -> list[Column]:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 
 def int_text(c: Column) -> Column:
-    """Integer value of text such as '42' or '-1'; anything else gives null."""
-    return F.when(c.rlike(r"^[+-]?[0-9]{1,18}$"), c.cast("long"))
+    """Integer value of text such as '42' or '-1'; anything else, or beyond a long, gives null."""
+    return F.when(c.rlike(r"^[+-]?[0-9]+$"), c.try_cast("long"))
 
 
 def metric(metrics: Column, key: str) -> Column:

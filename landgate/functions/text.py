@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,8 +21,9 @@ STATE_RANK = {"Leído": 4, "Rebotado": 3, "Fallido": 2, "Enviado": 1}
 
 KNOWN_CHANNELS = ["email", "sms", "push", "whatsapp"]
 
-_ACCENTED = "áàäâãéèëêíìïîóòöôõúùüûç"
-_PLAIN = "aaaaaeeeeiiiiooooouuuuc"
+# Lower-case Latin letters that Unicode decomposes into a plain letter and marks.
+_FOLDED = {chr(c): unicodedata.normalize("NFD", chr(c))[0] for c in (*range(0xDF, 0x250), *range(0x1E00, 0x1F00))
+           if chr(c).islower() and unicodedata.normalize("NFD", chr(c))[0].isascii()}
 
 
 def clean_user_id(c: Column) -> Column:
@@ -31,7 +34,7 @@ def clean_user_id(c: Column) -> Column:
 
 def fold_accents(c: Column) -> Column:
     """Lower-case and strip accents, whether precomposed or combining marks."""
-    return F.regexp_replace(F.translate(F.lower(c), _ACCENTED, _PLAIN), r"\p{M}+", "")
+    return F.regexp_replace(F.translate(F.lower(c), "".join(_FOLDED), "".join(_FOLDED.values())), r"\p{M}+", "")
 
 
 def canonical_estado(c: Column) -> Column:

@@ -121,10 +121,10 @@ def user_daily_activity(comm: DataFrame) -> DataFrame:
             .withColumn("day", utc_date(F.col("event_at"))))
     per_msg = rows.groupBy("user_id", "day", "comm_id").agg(
         F.count("*").alias("n"), F.max(F.col("estado") == "Leído").alias("read"),
-        F.collect_set("channel").alias("ch"))
+        F.array_sort(F.collect_set("channel")).alias("ch"))
     return per_msg.groupBy("user_id", "day").agg(
         F.sum("n").alias("n_rows"), F.count("*").alias("n_messages"), F.count_if("read").alias("n_read"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("ch")))).alias("channels"))
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("ch")))).alias("channels"))
 
 
 def time_to_read(comm: DataFrame) -> DataFrame:

@@ -25,7 +25,6 @@ from landgate.session import keep_keys, materialize, work_dir
 from landgate.sources.sinks import write_parquet
 
 DEFAULT_LOAD_TIME = dt.datetime(2027, 1, 1, 0, 0, 0)
-LATE_AS_OF = dt.date(9999, 12, 31)
 
 
 def contract_columns(lz: LandingZone, contract_id: int) -> list[str]:
@@ -154,6 +153,11 @@ def quarantine_rejected(lz: LandingZone, verdicts: DataFrame, out_path: str,
     errors = lz.flows.select("flow_id", "error_path")
     rejected = (verdicts.where(~F.col("valid")).select("file_id", "flow_id", "path")
                 .join(manifest, "file_id").join(errors, "flow_id"))
+    if move and storage_root is not None:
+        # An object holds its latest generation only; a rejected older one must not move it.
+        current = lz.t.landed_files.groupBy("uri").agg(
+            F.max_by("file_id", F.struct("generation", "updated_at", "file_id")).alias("file_id"))
+        rejected = rejected.join(current.select("file_id"), "file_id", "left_semi")
     moves = q.plan_moves(rejected)
     if move and storage_root is not None:
         out = q.quarantine_files(moves, _storage_locator(storage_root))
@@ -173,7 +177,7 @@ def _summary_text(lz: LandingZone, verdicts: DataFrame, entity: str) -> str:
 def ingest_flow(spark: SparkSession, tables_dir: str, entity: str, as_of=DEFAULT_AS_OF,
                 load_time=DEFAULT_LOAD_TIME, descripcion: str = "Holis", out_dir: str | None = None,
                 storage_root: str | None = None) -> tuple[RunRecord, str]:
-    """Run one flow end to end; returns its run record and the trusted table's folder.
+    """Run one flow end to end; returns its run record, failed or not, and the trusted table's folder.
 
     Steps: list the flow's landed files and keep the recent ones; validate
     them; materialise the verdicts; quarantine the rejects; load accepted rows
@@ -208,25 +212,28 @@ def ingest_flow(spark: SparkSession, tables_dir: str, entity: str, as_of=DEFAULT
 
     record = batch_pipeline(entity, extract, [derive_columns(descripcion, load_time)], load)
     append_run_records(spark, f"{out_dir}/runs", [record])
-    if record.execution_error != NO_ERRORS:
-        raise StageError("Load", record.execution_error)
     return record, trusted
 
 
+def _loaded(spark: SparkSession, record: RunRecord, table: str) -> DataFrame:
+    """The table a run has written; a failed run raises the error of its record."""
+    if record.execution_error != NO_ERRORS:
+        raise RuntimeError(record.execution_error)
+    return spark.read.parquet(table)
+
+
 def ingest_parquet_flow(spark: SparkSession, tables_dir: str, entity: str = "comunicaciones_norte",
                         as_of=DEFAULT_AS_OF, load_time=DEFAULT_LOAD_TIME, descripcion: str = "Holis",
                         out_dir: str | None = None) -> DataFrame:
     """Batch flow of one Parquet entity; returns the trusted table after the run."""
-    _, trusted = ingest_flow(spark, tables_dir, entity, as_of, load_time, descripcion, out_dir)
-    return spark.read.parquet(trusted)
+    return _loaded(spark, *ingest_flow(spark, tables_dir, entity, as_of, load_time, descripcion, out_dir))
 
 
 def ingest_csv_flow(spark: SparkSession, tables_dir: str, entity: str = "recibos_oeste",
                     as_of=DEFAULT_AS_OF, load_time=DEFAULT_LOAD_TIME, descripcion: str = "Holis",
                     out_dir: str | None = None) -> DataFrame:
     """Batch flow of one CSV entity; returns the trusted table after the run."""
-    _, trusted = ingest_flow(spark, tables_dir, entity, as_of, load_time, descripcion, out_dir)
-    return spark.read.parquet(trusted)
+    return _loaded(spark, *ingest_flow(spark, tables_dir, entity, as_of, load_time, descripcion, out_dir))
 
 
 def run_all_flows(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, load_time=DEFAULT_LOAD_TIME,
@@ -242,9 +249,6 @@ def run_all_flows(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, loa
     for entity in entities:
         try:
             record, _ = ingest_flow(spark, tables_dir, entity, as_of, load_time, out_dir=out_dir)
-        except StageError as exc:
-            record = RunRecord(entity=entity, execution_error=exc.args[0] if exc.args[0].startswith("{")
-                               else exc.as_json())
         except Exception as exc:
             record = RunRecord(entity=entity, execution_error=StageError("Pipeline", str(exc), exc).as_json())
         records.append(record)
@@ -283,6 +287,4 @@ def batch_pipeline_job(spark: SparkSession, tables_dir: str, descripcion: str =
     record = batch_pipeline("communications", lambda: t.communications, [add_description, add_load_time],
                             lambda df: {"numOutputRows": write_parquet(df, table, "overwrite")})
     append_run_records(spark, f"{out_dir}/runs", [record])
-    if record.execution_error != NO_ERRORS:
-        raise StageError("Load", record.execution_error)
-    return spark.read.parquet(table)
+    return _loaded(spark, record, table)

@@ -98,8 +98,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     Above the bound the frame is returned unchanged, so the planner falls back
     to a shuffle join (and adaptive execution may still broadcast it at run time).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -13,27 +13,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landgate.sources.locations import default_root, resolve
+
 LISTING_SCHEMA = "root string, path string, size long, modified_at timestamp, is_dir boolean"
 
 
-def _list_partition(recursive: bool):
+def _list_partition(recursive: bool, default: str):
     def run(batches):
-        import datetime as dt
-
         import pandas as pd
         from pyarrow import fs as pafs
 
         for pdf in batches:
             out = []
             for root, folder in zip(pdf["root"], pdf["folder"]):
-                filesystem, base = pafs.FileSystem.from_uri(folder)
+                filesystem, base = resolve(folder, default)
                 prefix = folder[: len(folder) - len(base)] if folder.endswith(base) else ""
                 infos = filesystem.get_file_info(pafs.FileSelector(base, recursive=recursive, allow_not_found=True))
                 for i in infos:
-                    mtime = i.mtime.astimezone(dt.timezone.utc).replace(tzinfo=None) if i.mtime else None
-                    out.append((root, prefix + i.path, i.size if i.type == pafs.FileType.File else 0, mtime,
+                    out.append((root, prefix + i.path, i.size if i.type == pafs.FileType.File else 0, i.mtime,
                                 i.type == pafs.FileType.Directory))
-            yield pd.DataFrame(out, columns=["root", "path", "size", "modified_at", "is_dir"])
+            listed = pd.DataFrame(out, columns=["root", "path", "size", "modified_at", "is_dir"])
+            # Aware times mean the same moment in any session time zone.
+            listed["modified_at"] = pd.to_datetime(listed["modified_at"], utc=True)
+            yield listed
     return run
 
 
@@ -46,12 +48,13 @@ def list_files(spark: SparkSession, roots: Sequence[str], fan_out_levels: int =
     """
     folders = spark.createDataFrame([(r.rstrip("/"), r.rstrip("/")) for r in roots], "root string, folder string")
     files = []
+    default = default_root(spark)
     for _ in range(fan_out_levels):
-        level = folders.mapInPandas(_list_partition(False), LISTING_SCHEMA).cache()
+        level = folders.mapInPandas(_list_partition(False, default), LISTING_SCHEMA).cache()
         files.append(level.where(~F.col("is_dir")))
         folders = level.where("is_dir").select("root", F.col("path").alias("folder")).repartition(
             max(1, spark.sparkContext.defaultParallelism))
-    deep = folders.mapInPandas(_list_partition(True), LISTING_SCHEMA).where(~F.col("is_dir"))
+    deep = folders.mapInPandas(_list_partition(True, default), LISTING_SCHEMA).where(~F.col("is_dir"))
     out = deep
     for f in files:
         out = out.unionByName(f)
@@ -60,14 +63,15 @@ def list_files(spark: SparkSession, roots: Sequence[str], fan_out_levels: int =
 
 def read_texts(files: DataFrame, location_col: str = "location") -> DataFrame:
     """Whole text of each file: ``file_id, text`` (UTF-8, one row per file)."""
+    default = default_root(files.sparkSession)
+
     def run(batches):
         import pandas as pd
-        from pyarrow import fs as pafs
 
         for pdf in batches:
             out = []
             for file_id, loc in zip(pdf["file_id"], pdf[location_col]):
-                filesystem, p = pafs.FileSystem.from_uri(loc)
+                filesystem, p = resolve(loc, default)
                 with filesystem.open_input_stream(p) as f:
                     out.append((file_id, f.read().decode("utf-8", errors="replace")))
             yield pd.DataFrame(out, columns=["file_id", "text"])

@@ -27,10 +27,18 @@ def file_stream(spark: SparkSession, folder: str, ddl: str, glob: str = "*.parqu
 
 
 def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> int:
-    """Start ``writer`` with a run-until-caught-up trigger, wait, return rows read."""
+    """Start ``writer`` with a run-until-caught-up trigger, wait, return rows read.
+
+    Spark keeps only the latest progress reports, so they are gathered while the run goes on.
+    """
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
-    return int(sum(p.get("numInputRows", 0) for p in query.recentProgress))
+    rows: dict[int, int] = {}
+    ended = False
+    while not ended:
+        ended = query.awaitTermination(0.25)
+        for report in query.recentProgress:
+            rows[report["batchId"]] = max(rows.get(report["batchId"], 0), report["numInputRows"] or 0)
+    return sum(rows.values())
 
 
 def ingest_files(stream: DataFrame, transforms: Sequence[Callable[[DataFrame], DataFrame]], sink: str,
