@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landgate.functions.csv_fields import parse_records, separator
+from landgate.functions.csv_fields import field_value, parse_records, separator, split_fields
 from landgate.functions.paths import is_hidden
 
 # Report messages by failure reason, for Parquet and for CSV flows.
@@ -148,3 +148,22 @@ def csv_file_separators(csv_candidates: DataFrame, flows: DataFrame) -> DataFram
     """``(file_id, sep)`` for CSV files from their flow's reader options."""
     seps = flows.select("flow_id", separator(F.col("read_options")).alias("sep"))
     return csv_candidates.join(seps, "flow_id").select("file_id", "sep")
+
+
+def header_conformance(files: DataFrame, first_lines: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Whether each CSV file's header carries its contract's names, and in which order.
+
+    ``files`` holds ``file_id, entity, contract_id, sep``; ``first_lines`` ``file_id, line``;
+    ``contracts`` ``contract_id, names``. Repeats of a header name count as extra. Files without a
+    first line have nulls.
+    """
+    text = F.regexp_replace(F.col("line"), "^﻿|\r$", "")
+    named = files.join(first_lines, "file_id", "left").join(contracts, "contract_id", "left")
+    names = F.transform(split_fields(text, F.col("sep")), lambda f: F.coalesce(field_value(f), F.lit("")))
+    named = named.withColumn("header", F.when(F.col("line").isNotNull(), names))
+    odd = F.filter("header", lambda n, i: ~F.array_contains("names", n) | (F.array_position("header", n) <= i))
+    found = named.withColumns({"missing": F.array_except("names", "header"), "extra": odd})
+    return found.select("file_id", "entity", "header", "missing", "extra",
+                        ((F.size("missing") == 0) & (F.size("extra") == 0) & F.col("header").isNotNull()).alias("match"),
+                        (F.col("header") == F.col("names")).alias("conforms")).withColumn(
+        "match", F.when(F.col("header").isNotNull(), F.col("match"))).withColumnRenamed("match", "names_match")

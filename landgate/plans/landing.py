@@ -12,7 +12,7 @@ from landgate.functions.times import utc_date
 from landgate.operators import manifest as mf
 from landgate.operators import schema as sc
 from landgate.operators import validation as va
-from landgate.sources.tables import Landing
+from landgate.sources.tables import Landing, read_table
 
 DEFAULT_AS_OF = dt.date(2026, 12, 31)
 KNOWN_TRIGGERS = ["batch", "available_now", "processing_time_60s"]
@@ -261,3 +261,17 @@ def rejection_rate_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("entity", "day", "n_files", "n_rejected",
                       (F.col("n_rejected") / F.col("n_files")).alias("rejection_rate"),
                       F.coalesce("by_reason", F.create_map().cast("map<string,bigint>")).alias("by_reason"))
+
+
+def csv_header_conformance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Header names and their order against the contract, for landed and partner CSV files."""
+    lz = LandingZone(spark, tables_dir)
+    flows = lz.flows.where("source_format = 'csv'").select(
+        "flow_id", "entity", "contract_id", separator(F.col("read_options")).alias("sep"))
+    partner = read_table(spark, tables_dir, "partner_files").select("file_id", "flow_id")
+    files = lz.selected().select("file_id", "flow_id").unionByName(partner).join(flows, "flow_id")
+    first = [df.where("line_no = 1").select("file_id", "line")
+             for df in (lz.t.csv_lines, read_table(spark, tables_dir, "partner_lines"))]
+    names = F.transform(F.array_sort(F.collect_list(F.struct("ordinal", F.col("path")[0].alias("name")))), lambda f: f["name"])
+    contracts = lz.t.contract_fields.where(F.size("path") == 1).groupBy("contract_id").agg(names.alias("names"))
+    return va.header_conformance(files, first[0].unionByName(first[1]), contracts)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from landgate.operators import manifest as mf
 from landgate.operators import messages as m
+from landgate.operators import states
 from landgate.session import MAX_BROADCAST_FILES, bounded_broadcast, work_dir
 from landgate.sources.tables import Landing
 
@@ -99,3 +100,19 @@ def row_quality_quarantine(spark: SparkSession, tables_dir: str, out_dir: str |
     clean.write.mode("overwrite").parquet(f"{out_dir}/clean")
     quarantined.write.mode("overwrite").parquet(f"{out_dir}/quarantined")
     return spark.read.parquet(f"{out_dir}/quarantined")
+
+
+def message_state_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state each message was in, from when to when."""
+    return states.state_periods(Landing(spark, tables_dir).communications)
+
+
+def states_at_day_end(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages in each state at the end of each day."""
+    return states.states_at_day_end(message_state_history(spark, tables_dir))
+
+
+def merge_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages whose rows in one landing disagree on the state at the same moment."""
+    t = Landing(spark, tables_dir)
+    return states.merge_key_conflicts(t.communications, files_with_entity(t))
