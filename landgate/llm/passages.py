@@ -75,36 +75,60 @@ def _rows(key: np.ndarray, ids: np.ndarray, pos: np.ndarray) -> pa.RecordBatch:
 def with_equal_neighbour(suffixes: DataFrame) -> DataFrame:
     """(id, pos, other): suffixes whose key also stands at another place, and a neighbour's id.
 
-    The suffixes are sorted over all tasks by key, id and position. Each is compared with
-    the one before and after it; across the border of two tasks with the edges that
-    every task reports.
+    The suffixes are sorted over all tasks by key, id and position, and each is compared with
+    the one before and after it. Every task also reports its first and last suffix, two rows
+    that are compared across the borders.
     """
     order = ["key", "id", "pos"]
-    ordered = materialize(suffixes.repartitionByRange(*order).sortWithinPartitions(*order))
-    row = F.struct(*order)
-    edges = ordered.groupBy(F.spark_partition_id().alias("part")).agg(F.min(row).alias("low"), F.max(row).alias("high"))
-    edges = sorted((r.part, tuple(r.low), tuple(r.high)) for r in edges.collect())
-    before = {part: last for (_, _, last), (part, _, _) in zip(edges, edges[1:])}
-    after = {part: first for (part, _, _), (_, first, _) in zip(edges, edges[1:])}
+    ordered = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part = TaskContext.get().partitionId()
-        held = np.array([before[part]] if part in before else np.zeros((0, 3)), np.int64).reshape(-1, 3)
-        fresh = len(held)  # rows of ``held`` that belong to the task before
+        held, start, low = np.zeros((0, 3), np.int64), 0, None
         for batch in batches:
             rows = np.stack([c.to_numpy(zero_copy_only=False).astype(np.int64) for c in batch.columns], axis=1)
             rows = np.concatenate([held, rows])
             # Repeated document rows give the same suffix twice; sorted, the copies are neighbours.
             rows = rows[np.concatenate([[True], (rows[1:] != rows[:-1]).any(axis=1)])[:len(rows)]]
-            yield _repeats(rows, fresh, len(rows) - 1)
-            # The last two rows: one still lacks its next neighbour, the other is its previous one.
-            fresh = 1 if len(rows) > 1 else fresh
+            yield _packed(_repeats(rows, start, len(rows) - 1))
+            if start == 0 and len(rows) > 1:
+                low = [*rows[0], rows[0, 0] != rows[1, 0]]
+                start = 1
+            # The last row still lacks its next neighbour; the one before it is its previous one.
             held = rows[-2:]
         if len(held):
-            rows = np.concatenate([held, np.array([after[part]], np.int64)]) if part in after else held
-            yield _repeats(rows, fresh, len(held))
-
-    return ordered.mapInArrow(compare, "id long, pos int, other long")
+            high = [*held[-1], len(held) == 1 or held[-1, 0] != held[-2, 0]]
+            yield _packed(_repeats(held, start, len(held)), low or high, high)
+
+    packed = materialize(ordered.mapInArrow(compare, PACKED))
+    edges = sorted(packed.where("low is not null").select("part", "low", "high").collect())
+    across: dict[tuple, int] = {}
+    for (_, _, last), (_, first, _) in zip(edges, edges[1:]):
+        if last[0] == first[0]:
+            # A suffix with an equal neighbour in its own task has been found already.
+            across |= {tuple(own[:3]): other[1] for own, other in ((last, first), (first, last)) if own[3]}
+    found = packed.select("found").mapInArrow(_unpacked, "id long, pos int, other long")
+    rows = [(i, pos, other) for (_, i, pos), other in across.items()]
+    return found.unionByName(suffixes.sparkSession.createDataFrame(rows, "id long, pos int, other long"))
+
+
+# Rows found by one task step, as a compressed Arrow stream; the task's first and last suffix.
+PACKED = "part int, low array<long>, high array<long>, found binary"
+
+
+def _packed(found: pa.RecordBatch, low: list | None = None, high: list | None = None) -> pa.RecordBatch:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, found.schema, options=pa.ipc.IpcWriteOptions(compression="lz4")) as stream:
+        stream.write_batch(found)
+    edge = lambda row: pa.array([row and [int(x) for x in row]], pa.list_(pa.int64()))
+    return pa.RecordBatch.from_arrays(
+        [pa.array([TaskContext.get().partitionId()], pa.int32()), edge(low), edge(high),
+         pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["part", "low", "high", "found"])
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for blob in batch.column("found"):
+            yield from pa.ipc.open_stream(blob.as_buffer())
 
 
 def _repeats(rows: np.ndarray, start: int, end: int) -> pa.RecordBatch:
