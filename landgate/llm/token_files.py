@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 BLOCK_TOKENS = 1 << 20
-ROUNDS = 4
+ROUNDS = 3
 MIN_PAIRS = 12
 CACHED_WORDS = 1_000_000
 GROUP_CHARS = 1 << 20
@@ -138,10 +138,12 @@ def expand(symbols: np.ndarray, rules: np.ndarray, first_rule: int) -> np.ndarra
 
 def rule_lengths(rules: np.ndarray, first_rule: int) -> np.ndarray:
     """How many ids each rule expands to; rules only refer to earlier ones."""
-    lengths: list[int] = []
-    for a, b in rules.tolist():
-        lengths.append(sum(1 if x < first_rule else lengths[x - first_rule] for x in (a, b)))
-    return np.array(lengths, np.int32)
+    lengths, before = np.full(len(rules), 2), None
+    while not np.array_equal(lengths, before):
+        before = lengths
+        each = np.where(rules < first_rule, 1, lengths[np.maximum(rules - first_rule, 0)])
+        lengths = each.sum(axis=1)
+    return lengths.astype(np.int32)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 0, order_by: list[str] | None = None,
