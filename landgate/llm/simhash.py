@@ -168,7 +168,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3,
     """
     rows = materialize(fingerprints(docs, shingle_words, id_col, text_col))
     codes = materialize(rows.groupBy("fp").agg(F.min("id").alias("first_id")))
-    roots = connected_components(near_links(codes.select("fp"), max_bits)).withColumnRenamed("node", "fp")
+    roots = connected_components(materialize(near_links(codes.select("fp"), max_bits))).withColumnRenamed("node", "fp")
     grouped = codes.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
     first = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
     labels = materialize(grouped.join(first, "root").select("fp", "component_id"))
