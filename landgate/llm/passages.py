@@ -63,8 +63,20 @@ def minimisers(runs: Runs, window: int) -> np.ndarray:
     if groups < window:
         return np.zeros(0, np.int64)
     hashes = runs.hashes(np.arange(groups), GROUP_WORDS)
-    lowest = np.lib.stride_tricks.sliding_window_view(hashes, window).argmin(axis=1)
-    return np.unique(lowest + np.arange(len(lowest)))
+    lowest = _sliding(hashes, window, np.minimum)
+    # A group is chosen when it equals the lowest of a window that holds it: the greatest of those minima.
+    edge = np.zeros(window - 1, np.uint64)
+    return np.flatnonzero(_sliding(np.concatenate([edge, lowest, edge]), window, np.maximum) == hashes)
+
+
+def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
+    """``pick`` over every ``width`` neighbouring values, from runs of doubling length."""
+    span = 1
+    while span < width:
+        step = min(span, width - span)
+        values = pick(values[:-step], values[step:])
+        span += step
+    return values
 
 
 def _rows(key: np.ndarray, ids: np.ndarray, pos: np.ndarray) -> pa.RecordBatch:
