@@ -52,8 +52,9 @@ class WordEncoder:
     """
 
     # Texts with runs of white space, or white space other than blanks and line breaks, are
-    # encoded whole: there a word's ids depend on what surrounds it.
-    UNEVEN = ("  ", "\n\n", "\n ", " \n", *(chr(c) for c in range(0x3001) if chr(c).isspace() and chr(c) not in " \n"))
+    # encoded whole: there a word's ids depend on what surrounds it. So are texts with a NUL,
+    # which marks a text's first word in ``known``.
+    UNEVEN = ("\0", "  ", "\n\n", "\n ", " \n", *(chr(c) for c in range(0x3001) if chr(c).isspace() and chr(c) not in " \n"))
 
     def __init__(self, tokenizer_json: str, known: dict[str, bytes] | None = None):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)

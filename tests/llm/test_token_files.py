@@ -28,11 +28,16 @@ def plain_ids(encoder, text):
 
 
 @settings(max_examples=300, deadline=None)
-@given(text=st.text(st.sampled_from(list("ab'sté9.,  \n\n\t\r\x1c\x85  　世!<|>")), max_size=25))
+@given(text=st.text(st.sampled_from(list("ab'sté9.,  \0\n\n\t\r\x1c\x85  　世!<|>")), max_size=25))
 def test_words_encode_like_whole_texts(encoder, text):
     assert encoder.encode([text])[0].tolist() == plain_ids(encoder, text)
 
 
+def test_words_after_a_nul_keep_their_blank(encoder):
+    for text in ("b", "a \0b", "\0b", "b \0"):
+        assert encoder.encode([text])[0].tolist() == plain_ids(encoder, text)
+
+
 def test_documents_come_back(spark, tokenizer_file, encoder, tmp_path, monkeypatch):
     monkeypatch.setattr(tf, "BLOCK_TOKENS", 3_000)
     rng = np.random.default_rng(0)
