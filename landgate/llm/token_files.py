@@ -20,6 +20,7 @@ read.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -56,33 +57,53 @@ class WordEncoder:
     # which marks a text's first word in ``known``.
     UNEVEN = ("\0", "  ", "\n\n", "\n ", " \n", *(chr(c) for c in range(0x3001) if chr(c).isspace() and chr(c) not in " \n"))
 
+    # Most words are letters, then perhaps marks. Byte-level splitting cuts such a word between
+    # the two, so its pieces can go to the model at once. Apostrophes are cut in other ways.
+    LETTERS, MARKS = "[A-Za-zÀ-ÖØ-öø-ÿ]+", r"[!-&(-/:-@\[-`{-~]"
+    PLAIN = re.compile(rf"(?<= )\n?{LETTERS}{MARKS}*(?= )")
+    PIECES = re.compile(rf"\n| ?{LETTERS}|{MARKS}+")
+
     def __init__(self, tokenizer_json: str, known: dict[str, bytes] | None = None):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
         self.known = {} if known is None else known
+        self.pieces = Tokenizer(self.tokenizer.model)
+        # The vocabulary spells each byte as a printable character.
+        spell = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.spelling = {c: "".join(piece for piece, _ in spell(chr(c))) for c in range(1, 256)}
+        self.opening = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        for token, i in self.tokenizer.get_vocab().items():
+            self.opening[i] = token[0] in (self.spelling[ord(" ")], self.spelling[ord("\n")])
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
+    def _learn(self, words: set[str]) -> None:
+        """Add the ids of ``words`` to ``known``; all plain words are encoded in one call."""
+        plain = self.PLAIN.findall(f" {' '.join(words)} ")
+        if plain:
+            pieces = self.PIECES.findall(f" {' '.join(plain)}".replace(" \n", "\n"))
+            pieces = "\0".join(pieces).translate(self.spelling).split("\0")
+            ids = np.array(self.pieces.encode(pieces, is_pretokenized=True, add_special_tokens=False).ids, "<u4")
+            # Only a word's first id stands for a blank or a line break.
+            starts = (4 * np.flatnonzero(self.opening[ids])).tolist()
+            ids = ids.tobytes()
+            self.known.update(zip(plain, map(ids.__getitem__, map(slice, starts, [*starts[1:], len(ids)])), strict=True))
+        rest = list(words.difference(plain))
+        self.known.update(zip(rest, self._encode(
+            [w[1:] if w[:1] == "\0" else w if w[:1] == "\n" else " " + w for w in rest])))
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        out = []
-        for text in texts:
-            if any(space in text for space in self.UNEVEN):
-                out.append(self._encode([text])[0])
-                continue
-            # A line break before each line's first word takes the place of the blank.
-            words = ("\0" + text.replace("\n", " \n")).split(" ")
-            ids = list(map(self.known.get, words))
-            if None in ids:
-                new = list({w for w, known in zip(words, ids) if known is None})
-                self.known.update(zip(new, self._encode(
-                    [w[1:] if w[:1] == "\0" else w if w[:1] == "\n" else " " + w for w in new])))
-                ids = map(self.known.__getitem__, words)
-            out.append(b"".join(ids))
-        return [np.frombuffer(x, "<u4") for x in out]
+        # A line break before each line's first word takes the place of the blank.
+        split = [None if any(space in text for space in self.UNEVEN) else ("\0" + text.replace("\n", " \n")).split(" ")
+                 for text in texts]
+        self._learn(set().union(*filter(None, split)).difference(self.known))
+        ids = [self._encode([text])[0] if words is None else b"".join(map(self.known.__getitem__, words))
+               for text, words in zip(texts, split)]
+        return [np.frombuffer(x, "<u4") for x in ids]
 
 
 def compress(ids: np.ndarray, ends: np.ndarray, first_rule: int, rounds: int = ROUNDS,

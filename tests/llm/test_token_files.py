@@ -33,6 +33,13 @@ def test_words_encode_like_whole_texts(encoder, text):
     assert encoder.encode([text])[0].tolist() == plain_ids(encoder, text)
 
 
+def test_plain_words_encode_in_one_call(encoder):
+    text = "Été,\nthe naïve-- Straße (x) don't o'er y'all's \x01a a\x01b ½ µm ÷ ×a 3rd a3 [b] ~~\nend.\n"
+    words = text.replace("\n", " ").split()
+    for case in (text, text.upper(), " ".join(words), "\n".join(words), "".join(words), " " + text, text + " "):
+        assert encoder.encode([case, "x", case])[2].tolist() == plain_ids(encoder, case)
+
+
 def test_words_after_a_nul_keep_their_blank(encoder):
     for text in ("b", "a \0b", "\0b", "b \0"):
         assert encoder.encode([text])[0].tolist() == plain_ids(encoder, text)
