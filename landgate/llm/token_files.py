@@ -85,7 +85,8 @@ class WordEncoder:
         if plain:
             pieces = self.PIECES.findall(f" {' '.join(plain)}".replace(" \n", "\n"))
             pieces = "\0".join(pieces).translate(self.spelling).split("\0")
-            ids = np.array(self.pieces.encode(pieces, is_pretokenized=True, add_special_tokens=False).ids, "<u4")
+            found = self.pieces.encode_batch_fast([pieces], is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(found[0].ids, "<u4")
             # Only a word's first id stands for a blank or a line break.
             starts = (4 * np.flatnonzero(self.opening[ids])).tolist()
             ids = ids.tobytes()
