@@ -12,6 +12,7 @@ from landgate.functions.times import utc_date
 from landgate.operators import manifest as mf
 from landgate.operators import schema as sc
 from landgate.operators import validation as va
+from landgate.session import MAX_BROADCAST_FILES, bounded_broadcast, materialize
 from landgate.sources.tables import Landing, read_table
 
 DEFAULT_AS_OF = dt.date(2026, 12, 31)
@@ -52,7 +53,10 @@ class LandingZone:
         return va.validate_parquet(cands.select("file_id", "flow_id", "path"), readable, diffs)
 
     def csv_records(self, csv_files: DataFrame) -> DataFrame:
-        seps = va.csv_file_separators(csv_files.select("file_id", "flow_id"), self.t.flows)
+        # One row per file: computed once, and sent to the lines where its size allows, so that
+        # the lines of a huge file are not gathered for the join.
+        seps = materialize(va.csv_file_separators(csv_files.select("file_id", "flow_id"), self.t.flows))
+        seps = bounded_broadcast(seps, MAX_BROADCAST_FILES)
         return va.parsed_csv_records(seps, self.t.csv_lines, self.declared_separators())
 
     def declared_separators(self) -> list[str]:
@@ -193,7 +197,7 @@ def rows_in_rejected_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = lz.t.communications.groupBy("file_id").agg(F.count("*").alias("n_rows"))
     records = (lz.t.csv_lines.where((F.col("line_no") > 1) & (strip_cr(F.col("line")) != ""))
                .groupBy("file_id").agg(F.count("*").alias("n_csv_records")))
-    per_file = rejected.join(rows, "file_id", "left").join(records, "file_id", "left")
+    per_file = materialize(rejected.join(rows, "file_id", "left").join(records, "file_id", "left"))
     by_reason = (per_file.groupBy("entity", "reason").agg(F.count("*").alias("n"))
                  .groupBy("entity").agg(F.map_from_entries(F.collect_list(F.struct("reason", "n"))).alias("by_reason")))
     totals = per_file.groupBy("entity").agg(
@@ -239,6 +243,7 @@ def quarantine_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     rejected = (lz.all_verdicts().where(~F.col("valid")).select("file_id", "flow_id", "entity", "reason")
                 .join(lz.manifest().select("file_id", "path", "rel_path"), "file_id")
                 .join(lz.flows.select("flow_id", "error_path"), "flow_id"))
+    rejected = materialize(rejected)
     return plan_moves(rejected).join(rejected.select("file_id", "entity", "reason"), "file_id").select(
         "file_id", "entity", "reason", "path", "destination")
 
@@ -251,7 +256,7 @@ def rejection_rate_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     lz = LandingZone(spark, tables_dir)
     verdicts = lz.all_verdicts().join(lz.manifest().select("file_id", "modified_at"), "file_id")
-    per_file = verdicts.select("entity", utc_date(F.col("modified_at")).alias("day"), "valid", "reason")
+    per_file = materialize(verdicts.select("entity", utc_date(F.col("modified_at")).alias("day"), "valid", "reason"))
     by_reason = (per_file.where(~F.col("valid")).groupBy("entity", "day", "reason").agg(F.count("*").alias("n"))
                  .groupBy("entity", "day").agg(F.map_from_entries(F.collect_list(F.struct("reason", "n")))
                                                .alias("by_reason")))

@@ -57,3 +57,8 @@ def test_message_scans_read_only_needed_columns(spark, sf0001, name):
     text = plan_text(PURE_JOBS[name](spark, sf0001))
     for schema in re.findall(r"ReadSchema: (struct<comm_id:string,file_id:bigint.*)", text):
         assert "recipient" not in schema or "tags" not in schema or "subject" not in schema, schema
+
+
+@pytest.mark.parametrize("name", ["rows_in_rejected_files", "quarantine_plan", "rejection_rate_daily"])
+def test_reports_use_verdicts_computed_once(spark, sf0001, name):
+    assert "data_type" not in plan_text(getattr(landing, name)(spark, sf0001))
