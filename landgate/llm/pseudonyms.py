@@ -32,9 +32,13 @@ PATTERNS = re.compile(r"""
   | (?P<ip>(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d))
   | (?P<ssn>(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-]))
   | (?P<phone>\+\d{1,3}[ ]?\(\d{3}\)[ ]?\d{3}[ -]\d{4}(?!\d)|(?<![\d(])\(\d{3}\)[ ]?\d{3}-\d{4}(?!\d))
-  | (?P<card>(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-]))
 """, re.VERBOSE | re.ASCII)
 
+# A card number may stand in a longer row of digit groups, next to its security code or expiry.
+DIGIT_ROWS = re.compile(r"(?<![\d-])\d(?:[ -]?\d){12,}(?![\d-])", re.ASCII)
+DIGITS = re.compile(r"\d+", re.ASCII)
+CARD_DIGITS = range(13, 20)
+
 
 def permute(value: int, size: int, key: bytes, tweak: str, undo: bool = False) -> int:
     """A keyed permutation of ``range(size)``: a balanced Feistel network, walked until it lands inside."""
@@ -120,18 +124,69 @@ def pseudonym(kind: str, value: str, key: bytes, undo: bool = False) -> str | No
     return _spell(value, alphabets, key, kind, undo)
 
 
+def card_spans(row: str) -> list[tuple[int, int]]:
+    """Where card numbers stand in a row of digit groups: whole groups that end in the right check digit.
+
+    Groups of one or two digits only count as the last of a card number or when the whole row
+    is one number; else most tables of small numbers would hold a card number by chance.
+    """
+    groups = [m.span() for m in DIGITS.finditer(row)]
+    found = []
+    for first, (start, _) in enumerate(groups):
+        digits, short = "", 0
+        for last in range(first, min(first + CARD_DIGITS[-1], len(groups))):
+            low, end = groups[last]
+            if len(digits) + end - low > CARD_DIGITS[-1] or short and (first or len(groups) > CARD_DIGITS[-1]):
+                break
+            digits += row[low:end]
+            whole = first == 0 and last == len(groups) - 1
+            if len(digits) in CARD_DIGITS and (whole or not short) and check_digit(digits[:-1]) == digits[-1] and digits.strip("0"):
+                # Where two overlap, the likelier one counts: unbroken, without a short group, of a large network, longer.
+                rank = (first != last, end - low < 3, digits[0] not in "3456", -len(digits))
+                found.append((rank, start, end))
+            short += end - low < 3
+    taken: list[tuple[int, int]] = []
+    used = bytearray(len(row))
+    for _, start, end in sorted(found):
+        if not any(used[start:end]):
+            used[start:end] = b"\1" * (end - start)
+            taken.append((start, end))
+    return sorted(taken)
+
+
 def replace_values(text: str, key: bytes, undo: bool = False) -> tuple[str, list[tuple[str, str]]]:
-    """The text with pseudonyms in place, and the (kind, pseudonym) pairs in order."""
-    found: list[tuple[str, str]] = []
+    """The text with pseudonyms in place, and the (kind, pseudonym) pairs in order.
 
-    def swap(match: re.Match) -> str:
+    Each pseudonym can be undone by itself. In a whole text, a card number written in groups may
+    by chance form another valid number with the digits beside it, and is then undone as that one.
+    """
+    found: list[tuple[str, str]] = []
+    parts: list[str] = []
+    done = 0
+
+    def put(kind: str, start: int, end: int, new: str) -> None:
+        nonlocal done
+        parts.extend((text[done:start], new))
+        found.append((kind, new))
+        done = end
+
+    def put_cards(stop: int) -> None:
+        for row in DIGIT_ROWS.finditer(text, done, stop):
+            for start, end in card_spans(row.group()):
+                start, end = row.start() + start, row.start() + end
+                put("card", start, end, pseudonym("card", text[start:end], key, undo))
+
+    at = 0
+    while match := PATTERNS.search(text, at):
         new = pseudonym(match.lastgroup, match.group(), key, undo)
         if new is None:
-            return match.group()
-        found.append((match.lastgroup, new))
-        return new
-
-    return PATTERNS.sub(swap, text), found
+            at = DIGITS.search(text, match.start()).end()
+            continue
+        put_cards(match.start())
+        put(match.lastgroup, *match.span(), new)
+        at = match.end()
+    put_cards(len(text))
+    return "".join([*parts, text[done:]]), found
 
 
 def pseudonymise(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -52,6 +52,27 @@ def test_texts(spark):
     assert p.replace_values(found[1].text, KEY, undo=True)[0] == text
 
 
+@pytest.mark.parametrize("before,card,after", [
+    ("", "4111111111111111", " 123"), ("", "4111111111111111", " 12/27"), ("", "4111 1111 1111 1111", " 12/27"),
+    ("2024 ", "4111-1111-1111-1111", " 12 27 123"), ("123 ", "4111111111111111", ""), ("no. 77 ", "3782 822463 10005", " 1234"),
+])
+def test_card_numbers_beside_other_digits(before, card, after):
+    text, found = p.replace_values(before + card + after, KEY)
+    assert text == before + p.pseudonym("card", card, KEY) + after and len(found) == 1
+
+
+def test_values_right_after_a_card_number():
+    values = [("card", "4111 1111 1111 1111"), ("ip", "55.148.143.52"), ("card", "4539148803436467"), ("iso_date", "1984-02-29"),
+              ("card", "4111111111111111"), ("card", "4539148803436467"), ("ssn", "078-05-1120")]
+    text, found = p.replace_values(" ".join(v for _, v in values), KEY)
+    assert found == [(k, p.pseudonym(k, v, KEY)) for k, v in values] and text == " ".join(v for _, v in found)
+
+
+def test_tables_of_small_numbers_stay():
+    table = " ".join(str(i * 37 % 100) for i in range(2_000))
+    assert p.replace_values(table, KEY) == (table, [])
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.text(st.sampled_from("0123456789-/ .@a+()"), max_size=60))
 def test_any_text_can_be_restored_in_length(text):
