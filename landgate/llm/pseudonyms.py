@@ -24,15 +24,43 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1), dt.date(2099, 12, 31)
 
-PATTERNS = re.compile(r"""
+# What may stand between the digits of a phone number. Where its length is open, a blank does
+# not lead on to a value of another kind.
+SPACER = r"(?:[ ]?\(|\)[ ]?|[ ./-])?"
+GAP = r"""(?:[ ]?\(|\)[ ]?|[./-]|[ ](?!
+    \d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)|\d{4}-\d\d-\d\d(?!\d)|\d\d?\.\d\d?\.\d{4}|\d\d/\d\d/\d{4}|\d{3}-\d\d-\d{4}|\d{13}
+    |\d{4}(?:[ -]\d{4}){2}[ -]\d|\d{4}[ -]\d{6}[ -]\d{4}))?"""
+COUNTRY = r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|(?:2[1-689]|3[578]|42|5[09]|6[7-9]|8[0578]|9[679])\d"
+PHONES = "|".join([
+    r"\+\d{1,3}[ ]?\(\d{3}\)[ ]?\d{3}[ -]\d{4}(?!\d)",
+    r"(?<![\d(])\(\d{3}\)[ ]?\d{3}-\d{4}(?!\d)",
+    # With a country code: first the countries whose numbers all have one length.
+    rf"(?<![\w+])\+(?:(?:1|7|44)(?:[ ]?\(0\))?(?:{SPACER}\d){{10}}|(?:3[134]|4[18]|351)(?:[ ]?\(0\))?(?:{SPACER}\d){{9}}"
+    rf"|4[57](?:{SPACER}\d){{8}}|(?:{COUNTRY})(?:[ ]?\(0\))?(?:{GAP}\d){{6,12}})(?!\d)",
+    # North America: 521-555-6210.
+    r"(?<![\d.-])(?:1-)?[2-9]\d\d-[2-9]\d\d-\d{4}(?![\d-])|(?<![\d.-])[2-9]\d\d\.[2-9]\d\d\.\d{4}(?!\.?\d)",
+    r"(?<![\d.-])(?<!\d[ ])[2-9]\d\d[ ][2-9]\d\d[ ]\d{4}(?![ -]?\d)",
+    # France (06 12 34 56 78) and Spain (612 34 56 78, 91 123 45 67), but no tables of small numbers.
+    r"(?<![\d.-])(?<![ ]\d\d[ ])(?:0[1-9](?:(?:[ ]\d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4})"
+    r"|[6-9]\d\d(?:[ ]\d\d){3}|[89]\d[ ]\d{3}[ ]\d\d[ ]\d\d)(?![\d-]|\.\d|[ ]\d\d?(?![\d./-]))",
+    # Germany: 030 1234567, 0171/1234567, (030) 123 45 67.
+    r"(?<![\d.-])(?<!\d[ ])0[1-9]\d{1,3}(?:[ ]/[ ]|[ /-])(?:\d{6,8}(?![\d-])|\d{3,4}[ -]\d{2,4}(?:[ -]\d\d)?(?![ -]?\d))",
+    r"\(0[1-9]\d{1,3}\)[ ]?(?!\d{4}(?:[ -]\d{4}){2})(?:\d{6,8}|\d{3,4}[ -]\d{2,4}(?:[ -]\d\d(?!\d))?)(?![\d-])",
+])
+
+PATTERNS = re.compile(rf"""
     (?P<email>(?<![\w.+-])[A-Za-z0-9][\w.+-]*(?=@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+))
-  | (?P<secret>(?<=["'])[0-9a-f]{32,128}(?=["']))
-  | (?P<iso_date>(?<![\d-])\d{4}-\d\d-\d\d(?![\d-]))
-  | (?P<day_date>(?<![\d/])\d\d/\d\d/\d{4}(?![\d/]))
-  | (?P<ip>(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d))
-  | (?P<ssn>(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-]))
-  | (?P<phone>\+\d{1,3}[ ]?\(\d{3}\)[ ]?\d{3}[ -]\d{4}(?!\d)|(?<![\d(])\(\d{3}\)[ ]?\d{3}-\d{4}(?!\d))
+  | (?P<secret>(?<=["'])[0-9A-Fa-f]{{32,128}}(?=["']))
+  | (?=[\d+(])(?:
+        (?P<iso_date>(?<![\d-])\d{{4}}-\d\d-\d\d(?![\d-]))
+      | (?P<day_date>(?<![\d/])\d\d/\d\d/\d{{4}}(?![\d/]))
+      | (?P<dot_date>(?<![\d.])\d\d?\.[ ]?\d\d?\.[ ]?\d{{4}}(?!\.?\d))
+      | (?P<ip>(?<![\d.])\d{{1,3}}(?:\.\d{{1,3}}){{3}}(?!\.?\d))
+      | (?P<ssn>(?<![\d-])\d{{3}}-\d\d-\d{{4}}(?![\d-]))
+      | (?P<phone>{PHONES})
+    )
 """, re.VERBOSE | re.ASCII)
+PHONE_HEAD = re.compile(rf"\+\d{{1,3}}(?=[ ]?\(\d{{3}}\)[ ]?\d{{3}}[ -]\d{{4}}$)|\+(?:{COUNTRY})(?:[ ]?\(0\))?|1-|\(?0(?=[1-9][\d ./()-]*$)|", re.ASCII)
 
 # A card number may stand in a longer row of digit groups, next to its security code or expiry.
 DIGIT_ROWS = re.compile(r"(?<![\d-])\d(?:[ -]?\d){12,}(?![\d-])", re.ASCII)
@@ -91,6 +119,11 @@ def _spell(value: str, alphabets: list[str], key: bytes, tweak: str, undo: bool)
     return "".join(reversed(out))
 
 
+def _number_range(number: str) -> tuple[int, bool]:
+    """What the phone patterns check of a national number; a pseudonym keeps it."""
+    return sum(number[0] >= low for low in "12689"), len(number) == 10 and number[3] > "1"
+
+
 def pseudonym(kind: str, value: str, key: bytes, undo: bool = False) -> str | None:
     """Another value of the same kind and format; none when ``value`` fails the kind's check."""
     digits = "".join(c for c in value if c.isdigit())
@@ -111,17 +144,46 @@ def pseudonym(kind: str, value: str, key: bytes, undo: bool = False) -> str | No
             return None
         days = (LAST_DAY - FIRST_DAY).days + 1
         return (FIRST_DAY + dt.timedelta(permute((day - FIRST_DAY).days, days, key, "date", undo))).strftime(form)
+    if kind == "dot_date":
+        day, month, year = DIGITS.findall(value)
+        try:
+            new = dt.date(int(year), int(month), int(day))
+        except ValueError:
+            return None
+        if not FIRST_DAY <= new <= LAST_DAY:
+            return None
+        days = (LAST_DAY - FIRST_DAY).days + 1
+        while True:
+            new = FIRST_DAY + dt.timedelta(permute((new - FIRST_DAY).days, days, key, "date", undo))
+            # A day or month written with one digit gets another one with one digit.
+            spelt = f"{new.day:0{len(day)}}{new.month:0{len(month)}}{new.year}"
+            if len(spelt) == len(day + month + year) and (len(day) > 1 or new.day < 10):
+                return _refill(value, spelt)
     if kind == "ip":
         parts = [int(p) for p in value.split(".")]
         if max(parts) > 255 or any(str(int(p)) != p for p in value.split(".")):
             return None
         return ".".join(map(str, permute(int.from_bytes(bytes(parts), "big"), 1 << 32, key, "ip", undo).to_bytes(4, "big")))
-    if kind in ("phone", "ssn"):
-        # A country code stays; the national number is permuted.
-        own = digits[-10:]
-        return _refill(value, digits[:-10] + str(permute(int(own), 10 ** len(own), key, kind, undo)).zfill(len(own)))
-    alphabets = [string.digits + "abcdef"] if kind == "secret" else [string.ascii_lowercase, string.ascii_uppercase, string.digits]
-    return _spell(value, alphabets, key, kind, undo)
+    if kind == "ssn":
+        return _refill(value, str(permute(int(digits), 10 ** len(digits), key, kind, undo)).zfill(len(digits)))
+    if kind == "phone":
+        # A country code or a leading zero stays; the national number is permuted.
+        head = PHONE_HEAD.match(value).group()
+        own = "".join(DIGITS.findall(value[len(head):]))
+        new = own
+        while True:
+            new = str(permute(int(new), 10 ** len(own), key, kind, undo)).zfill(len(own))
+            if _number_range(new) == _number_range(own):
+                return head + _refill(value[len(head):], new)
+    alphabets = [string.ascii_lowercase, string.ascii_uppercase, string.digits]
+    if kind == "secret" and value.upper() in (value, value.swapcase()):
+        alphabets = [string.digits + ("ABCDEF" if value.isupper() else "abcdef")]
+    elif kind == "secret":
+        alphabets = ["abcdef", "ABCDEF", string.digits]
+    while True:
+        value, capitals = _spell(value, alphabets, key, kind, undo), value.isupper()
+        if value.isupper() == capitals:
+            return value
 
 
 def card_spans(row: str) -> list[tuple[int, int]]:

@@ -21,8 +21,11 @@ def test_permutation_is_one_to_one(size):
 
 
 CASES = {
-    "card": ["4539 1488 0343 6467", "4539148803436467"], "iso_date": ["1984-02-29"], "day_date": ["31/12/1999"], "ip": ["192.0.2.7"],
-    "phone": ["+1 (136) 555-7479", "(212) 555-0100"], "ssn": ["078-05-1120"], "email": ["Ann.Lee7"], "secret": ["0b96a8c8d79c4a5085c919698889f59b"],
+    "card": ["4539 1488 0343 6467", "4539148803436467"], "iso_date": ["1984-02-29"], "day_date": ["31/12/1999"], "dot_date": ["25.12.2024", "3.10.1990", "3. 7. 1990"], "ip": ["192.0.2.7"],
+    "phone": ["+1 (136) 555-7479", "(212) 555-0100", "+34 612 345 678", "+49 30 1234567", "+49 (0)30 1234567", "+44 (20) 7946 0958", "+33612345678",
+              "521-555-6210", "521.555.6210", "06 12 34 56 78", "612 34 56 78", "91 123 45 67", "030 1234567", "0171/1234567", "(030) 123 45 67"],
+    "ssn": ["078-05-1120"], "email": ["Ann.Lee7"],
+    "secret": ["0b96a8c8d79c4a5085c919698889f59b", "9233A8ECF7C5B09FE5949719B6B82BC439E9329B", "9233a8ECF7C5B09fE5949719B6B82BC4"],
 }
 
 
@@ -68,6 +71,33 @@ def test_values_right_after_a_card_number():
     assert found == [(k, p.pseudonym(k, v, KEY)) for k, v in values] and text == " ".join(v for _, v in found)
 
 
+@pytest.mark.parametrize("kind,value", [(k, v) for k, vs in CASES.items() for v in vs if k != "email"])
+def test_every_form_is_found_in_a_text(kind, value):
+    quote = '"' if kind == "secret" else ""
+    for after in (".", ", 12 times", " 55.148.143.52", " 4111 1111 1111 1111"):
+        if (kind, after) == ("card", " 4111 1111 1111 1111"):
+            continue
+        text = f"see {quote}{value}{quote}{after}"
+        new, found = p.replace_values(text, KEY)
+        assert found[0] == (kind, p.pseudonym(kind, value, KEY)) and len(found) == 1 + (len(after) > 10)
+        assert p.replace_values(new, KEY, undo=True)[0] == text
+
+
+def test_one_number_in_several_forms():
+    own = {"".join(filter(str.isdigit, p.pseudonym("phone", v, KEY)))[-9:] for v in ("+49 30 1234567", "+4930 123 45 67", "030 1234567", "+49 (0)30 1234567")}
+    assert len(own) == 1
+
+
+def test_capitals_stay_capitals():
+    new = p.pseudonym("secret", "9233A8ECF7C5B09FE5949719B6B82BC439E9329B", KEY)
+    assert set(new) <= set("0123456789ABCDEF")
+
+
+def test_lookalikes_stay():
+    for text in ("31.2.2024", "1.2.3.2024", "version 10.12.24", "121-555-6210", "01 02 03 04 05 06 07 08", "+999", "1 + 234 567", "12 345 678"):
+        assert p.replace_values(text, KEY) == (text, [])
+
+
 def test_tables_of_small_numbers_stay():
     table = " ".join(str(i * 37 % 100) for i in range(2_000))
     assert p.replace_values(table, KEY) == (table, [])
