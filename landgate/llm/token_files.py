@@ -2,7 +2,7 @@
 
 Texts are encoded with a tokenizer file, closed with an end id and written in a given
 order. Each row of the written Parquet files is one block of whole documents. Inside a
-block, frequent pairs of neighbouring ids are replaced by new symbols over several rounds
+block, frequent pairs of neighbouring ids are replaced by new symbols until none is left
 (Re-Pair); the block keeps the replacement rules and the length each expands to, so one
 document can be decoded without the others. Blocks are written by Spark's own committer,
 so a task that is lost and run again leaves no half-written block.
@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 BLOCK_TOKENS = 1 << 20
-ROUNDS = 3
 MIN_PAIRS = 12
+MIX = np.uint64(0x9E3779B97F4A7C15)
 CACHED_WORDS = 1_000_000
 GROUP_CHARS = 1 << 20
 
@@ -107,42 +107,63 @@ class WordEncoder:
         return [np.frombuffer(x, "<u4") for x in ids]
 
 
-def compress(ids: np.ndarray, ends: np.ndarray, first_rule: int, rounds: int = ROUNDS,
+def compress(ids: np.ndarray, ends: np.ndarray, first_rule: int, rounds: int | None = None,
              min_pairs: int = MIN_PAIRS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(symbols, document ends, rules): ``ids`` with frequent neighbour pairs replaced, round by round.
 
     ``ends`` holds the end position of each document; no pair spans two documents. A round
-    counts all pairs, then replaces each one found at least ``min_pairs`` times. Where two
-    such pairs overlap, the more frequent one is taken.
+    counts all pairs, then replaces those found at least ``min_pairs`` times. Where two such
+    pairs overlap, the more frequent one is taken, and a hash decides between equally frequent
+    ones, so that repeated text halves in each round. Without ``rounds`` this goes on until no
+    pair is found that often.
     """
-    symbols, rules = ids.astype(np.int64), []
-    last = np.zeros(len(ids), bool)
-    last[ends - 1] = True
-    bits = max(10, min(18, len(ids).bit_length()))
-    for _ in range(rounds):
-        if len(symbols) < 2:
-            break
-        pairs = symbols[:-1] << 32 | symbols[1:]
-        slots = (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - bits)).view(np.int64)
-        holder = np.zeros(1 << bits, np.int64)
-        holder[slots] = pairs
-        counted = (holder[slots] == pairs) & ~last[:-1]
-        counts = np.bincount(slots, counted, 1 << bits).astype(np.int32)
-        weight = np.zeros(len(pairs) + 2, np.int32)
-        np.multiply(counts[slots], counted, out=weight[1:-1])
-        at = np.flatnonzero((weight[1:-1] >= min_pairs) & (weight[1:-1] > weight[:-2]) & (weight[1:-1] >= weight[2:]))
+    n = len(ids)
+    # Symbols stay in place and are chained, with one more place that stands for both outer ends.
+    symbols, weight = np.append(ids.astype(np.int64), 0), np.zeros(n + 1, np.int32)
+    after, before = np.arange(1, n + 2, dtype=np.int32), np.arange(-1, n, dtype=np.int32)
+    last, gone = np.zeros(n + 1, bool), np.zeros(n + 1, bool)
+    last[ends - 1] = gone[n] = True
+    rules, made, done = [], 0, 0
+    at = np.flatnonzero(~last[:n])
+    while done != rounds:
+        pairs = symbols[at] << 32 | symbols[after[at]]
+        # Most rare pairs already fall out by the count of their hash.
+        bits = max(10, min(20, len(at).bit_length() + 1))
+        slots = (pairs.view(np.uint64) * MIX >> np.uint64(64 - bits)).view(np.int64)
+        often = np.bincount(slots, minlength=1 << bits)[slots] >= min_pairs
+        at, pairs = at[often], pairs[often]
+        kinds, kind, counts = np.unique(pairs, return_inverse=True, return_counts=True)
+        often = counts[kind] >= min_pairs
+        at, kind = at[often], kind[often]
         if not len(at):
             break
-        used = np.zeros(1 << bits, bool)
-        used[slots[at]] = True
-        symbols[at] = first_rule + sum(map(len, rules)) + (np.cumsum(used) - 1)[slots[at]]
-        rules.append(holder[used])
-        last[at] = last[at + 1]
-        keep = np.ones(len(symbols), bool)
-        keep[at + 1] = False
-        symbols, last = symbols[keep], last[keep]
+        rank = np.empty(len(kinds), np.int32)
+        rank[np.lexsort((kinds.view(np.uint64) * MIX, counts))] = np.arange(1, len(kinds) + 1)
+        own = weight[at] = rank[kind]
+        left, right = weight[before[at]], weight[after[at]]
+        weight[at] = 0
+        # In a run of one symbol, every other pair counts.
+        place = np.arange(len(at))
+        odd = (place - np.maximum.accumulate(np.where(left == own, 0, place))) & 1
+        chosen = (odd == 0) & (own >= left) & (own >= right)
+        # The pair of the highest rank always passes: at least half of its places are chosen.
+        used = np.bincount(kind[chosen], minlength=len(kinds)) >= (min_pairs + 1) // 2
+        chosen &= used[kind]
+        first, kind = at[chosen], kind[chosen]
+        second = after[first]
+        symbols[first] = first_rule + made + (np.cumsum(used) - 1)[kind]
+        last[first], gone[second] = last[second], True
+        after[first] = after[second]
+        before[after[first]] = first
+        rules.append(kinds[used])
+        made, done = made + len(rules[-1]), done + 1
+        # A pair that was rare stays rare, so only frequent and new ones are counted again.
+        live = np.zeros(n + 1, bool)
+        live[at] = live[before[first]] = True
+        at = np.flatnonzero(live & ~gone & ~last)
+    kept = ~gone[:n]
     pairs = np.concatenate([np.zeros(0, np.int64), *rules])
-    return symbols, np.flatnonzero(last) + 1, np.stack([pairs >> 32, pairs & 0xFFFFFFFF], axis=1)
+    return symbols[:n][kept], np.flatnonzero(last[:n][kept]) + 1, np.stack([pairs >> 32, pairs & 0xFFFFFFFF], axis=1)
 
 
 def expand(symbols: np.ndarray, rules: np.ndarray, first_rule: int) -> np.ndarray:

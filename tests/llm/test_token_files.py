@@ -88,3 +88,20 @@ def test_grammar_round_trip(docs):
         assert tf.expand(symbols[start:end], rules, 5).tolist() == [*doc, 0]
         start = end
     assert start == len(symbols)
+
+
+def test_repeated_text_is_stored_about_once():
+    rng = np.random.default_rng(0)
+    text = np.append(rng.integers(1, 40_000, 500), 0)
+    ids, ends = np.tile(text, 400), 501 * np.arange(1, 401)
+    symbols, _, rules = tf.compress(ids, ends, first_rule=50_000)
+    assert np.array_equal(tf.expand(symbols, rules, 50_000), ids)
+    assert len(symbols) + 2 * len(rules) < 0.02 * len(ids)
+
+
+@pytest.mark.parametrize("letters", [1, 2, 30])
+def test_no_frequent_pair_is_left(letters):
+    ids = np.append(np.random.default_rng(1).integers(1, letters + 1, 20_000), 0)
+    symbols, _, rules = tf.compress(ids, np.array([len(ids)]), first_rule=50)
+    assert np.array_equal(tf.expand(symbols, rules, 50), ids)
+    assert np.unique(symbols[:-1] << 32 | symbols[1:], return_counts=True)[1].max() < tf.MIN_PAIRS
