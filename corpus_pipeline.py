@@ -32,8 +32,8 @@ def benchmark_out(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The same documents, sources interleaved with equal weights; the order is that of the written rows."""
-    return mixing.mix(docs)
+    """The same documents, sources interleaved by their shares of all text; the order is that of the written rows."""
+    return mixing.mix(docs, mixing.text_weights(docs))
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -56,8 +56,9 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mixed_order(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Place of every document in a mix that gives all sources the same weight."""
-    return mixing.mix_order(read_table(spark, tables_dir, "documents"))
+    """Place of every document in a mix where each source's weight is its share of all text, in thousandths."""
+    docs = read_table(spark, tables_dir, "documents")
+    return mixing.mix_order(docs, mixing.text_weights(docs))
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

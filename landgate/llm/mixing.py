@@ -13,7 +13,7 @@ their weights; the guarantee holds anew from that slot. Every document is placed
 Defined results for odd input: null sources are one source of their own; null and empty
 texts take no room and stay next to their neighbours; a document longer than a block is
 placed where it begins and uses up the slots it covers; sources without a weight get part
-``default``; repeated rows are each placed; extra columns are kept.
+``default``, and the null source's weight is that of ``None``; repeated rows are each placed; extra columns are kept.
 """
 
 from __future__ import annotations
@@ -77,7 +77,15 @@ def schedule(blocks: dict[str, int], weights: dict[str, int]) -> list[tuple[str,
     return phases
 
 
-def mix_order(docs: DataFrame, weights: dict[str, int] | None = None, default: int = 1, block_bytes: int = BLOCK_BYTES,
+def text_weights(docs: DataFrame, source_col: str = "source", text_col: str = "text") -> dict[str | None, int]:
+    """Each source's share of all text in thousandths, at least 1: with these weights all sources last to the end."""
+    size = F.coalesce(F.octet_length(F.col(text_col).cast("string")), F.lit(0)).cast("long")
+    sizes = {r.source: r.n for r in docs.groupBy(F.col(source_col).cast("string").alias("source")).agg(F.sum(size).alias("n")).collect()}
+    total = max(1, sum(sizes.values()))
+    return {source: max(1, round(1_000 * n / total)) for source, n in sizes.items()}
+
+
+def mix_order(docs: DataFrame, weights: dict[str | None, int] | None = None, default: int = 1, block_bytes: int = BLOCK_BYTES,
               id_col: str = "doc_id", source_col: str = "source", text_col: str = "text") -> DataFrame:
     """One row per document: id, ``source``, ``block`` within the source and the block's ``slot`` in the mix.
 
@@ -100,7 +108,7 @@ def mix_order(docs: DataFrame, weights: dict[str, int] | None = None, default: i
     totals = materialize(totals.select("key", "bucket", "total", before.alias("before")))
     sizes = {r.key: r.n for r in totals.groupBy("key").agg(F.sum("total").alias("n")).collect()}
     blocks = {k: max(1, -(-n // block_bytes)) for k, n in sizes.items()}
-    parts = {k: weights.get(k[1:], default) if k[0] == "s" else default for k in blocks}
+    parts = {k: weights.get(k[1:] if k[0] == "s" else None, default) for k in blocks}
     phases = docs.sparkSession.createDataFrame(
         schedule(blocks, parts), "key string, first long, end long, start long, period long, slots array<int>")
 
@@ -120,7 +128,7 @@ def _slot() -> Column:
     return F.col("start") + F.floor(number / each) * F.col("period") + F.get("slots", (number % each).cast("int"))
 
 
-def mix(docs: DataFrame, weights: dict[str, int] | None = None, default: int = 1, block_bytes: int = BLOCK_BYTES,
+def mix(docs: DataFrame, weights: dict[str | None, int] | None = None, default: int = 1, block_bytes: int = BLOCK_BYTES,
         id_col: str = "doc_id", source_col: str = "source", text_col: str = "text") -> DataFrame:
     """``docs`` sorted into the mixed order; written files hold it in the order of their names and rows.
 

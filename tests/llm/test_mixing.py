@@ -8,7 +8,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from landgate.llm import mixing
+import corpus_pipeline
+from landgate.llm import jobs, mixing
 
 
 @settings(max_examples=100, deadline=None)
@@ -66,6 +67,17 @@ def test_written_order_is_the_mix(spark, tmp_path):
     assert [r.doc_id for r in rows] == sorted(slot, key=lambda i: (slot[i], i))
 
 
+def test_a_large_source_does_not_fill_the_end_of_the_mix(spark, tmp_path):
+    names = ["big"] * 12 + ["a", "b", None] * 4
+    docs = spark.createDataFrame([(i, s, "x" * mixing.BLOCK_BYTES) for i, s in enumerate(names)], "doc_id long, source string, text string")
+    assert mixing.text_weights(docs) == {"big": 500, "a": 167, "b": 167, None: 167}
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    staged = [r.source for r in corpus_pipeline.mixed(spark, docs, str(tmp_path)).select("source").collect()]
+    placed = [r.source for r in jobs.mixed_order(spark, str(tmp_path)).orderBy("slot", "doc_id").collect()]
+    for order in (staged, placed):
+        assert len(order) == len(names) and all(4 <= order[i:i + 12].count("big") <= 8 for i in (0, 12))
+
+
 def test_odd_input(spark):
     assert mixing.mix_order(made_up(spark).limit(0)).count() == 0
     assert mixing.mix(made_up(spark).limit(0)).count() == 0
