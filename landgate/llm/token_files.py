@@ -30,10 +30,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-BLOCK_TOKENS = 1 << 20
+BLOCK_TOKENS = 1 << 19
 MIN_PAIRS = 12
 MIX = np.uint64(0x9E3779B97F4A7C15)
-CACHED_WORDS = 1_000_000
+# Words that a Python worker remembers: about 200 bytes each, so 50 MB at most.
+CACHED_WORDS, CACHED_CHARS = 250_000, 64
 GROUP_CHARS = 1 << 20
 
 INT, LONGS, INTS = pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int32())
@@ -101,9 +102,13 @@ class WordEncoder:
         # A line break before each line's first word takes the place of the blank.
         split = [None if any(space in text for space in self.UNEVEN) else ("\0" + text.replace("\n", " \n")).split(" ")
                  for text in texts]
-        self._learn(set().union(*filter(None, split)).difference(self.known))
+        new = set().union(*filter(None, split)).difference(self.known)
+        self._learn(new)
         ids = [self._encode([text])[0] if words is None else b"".join(map(self.known.__getitem__, words))
                for text, words in zip(texts, split)]
+        for word in new:
+            if len(word) > CACHED_CHARS:
+                del self.known[word]
         return [np.frombuffer(x, "<u4") for x in ids]
 
 
@@ -210,9 +215,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         def close() -> pa.RecordBatch:
             sizes = np.array([len(p) + 1 for p in parts], np.int64)
             ends = np.cumsum(sizes)
-            ids = np.full(ends[-1], end_id, np.int64)
+            ids = np.full(ends[-1], end_id, np.uint32)
             for part, end in zip(parts, ends):
                 ids[end - 1 - len(part):end - 1] = part
+            parts.clear()
             symbols, symbol_ends, rules = compress(ids, ends, first_rule)
             row = [shard, block, len(ids), keys, sizes, np.diff(symbol_ends, prepend=0), first_rule,
                    rules.astype("<u4").tobytes(), rule_lengths(rules, first_rule), symbols.astype("<u4").tobytes()]
