@@ -9,9 +9,9 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from landgate.plans import flows, history, landing, merges, messages, runs
+from landgate.plans import flows, history, landing, merges, messages, reloads, runs
 
-MODULES = (landing, history, runs, messages, flows, merges)
+MODULES = (landing, history, runs, messages, flows, merges, reloads)
 
 
 def jobs() -> dict:

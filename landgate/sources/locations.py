@@ -31,3 +31,9 @@ def resolve(location: str, default: str = "file:///"):
     bucket, _, key = rest.removeprefix("//").partition("/")
     filesystem, base = fs.FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}://{bucket}")
     return filesystem, f"{base.rstrip('/')}/{key}"
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, as Spark resolves its path."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(location)
