@@ -37,3 +37,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there, as Spark resolves its path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(location)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """One spelling of a folder, as Spark resolves it, ending in a slash."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    filesystem = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return filesystem.makeQualified(location).toString().rstrip("/") + "/"
