@@ -101,23 +101,24 @@ def parse_records(lines, sep_col: str = "sep", known_seps: list[str] | None = No
     df = lines.withColumn("text", text)
     df = df.withColumn("is_record", (F.col("line_no") > 1) & (F.col("text") != ""))
     raw = F.when(F.col("is_record"), split_fields(F.col("text"), F.col(sep_col), known_seps))
-    parsed = _bind(raw, lambda r: _bind(F.transform(r, field_value), lambda f: F.struct(
-        f.alias("fields"), _first_problem(r, f).alias("problem"))))
+    parsed = bind(raw, lambda r: bind(F.transform(r, field_value), lambda f: F.struct(
+        f.alias("fields"), first_problem(r, f).alias("problem"))))
     return df.withColumn("parsed", parsed).withColumns(
         {"fields": F.col("parsed.fields"), "problem": F.col("parsed.problem")}).drop("parsed")
 
 
-def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with the value computed once, however often it is used."""
     return F.transform(F.array(value), use)[0]
 
 
-def _first_problem(raw_fields: Column, fields: Column) -> Column:
+def first_problem(raw_fields: Column, fields: Column, n_fields: Column | int = len(RECEIPT_COLUMNS)) -> Column:
+    """The first problem of a record; ``fields`` are its values in the contract's order, ``n_fields`` how many it must have."""
     user, fecha, cost = F.get(fields, F.lit(1)), F.get(fields, F.lit(2)), F.get(fields, F.lit(4))
     return (
         F.when(raw_fields.isNull(), F.lit(None))
         .when(unclosed_quote(raw_fields), F.lit("unclosed_quote"))
-        .when(F.size(raw_fields) != len(RECEIPT_COLUMNS), F.lit("field_count"))
+        .when(F.size(raw_fields) != n_fields, F.lit("field_count"))
         .when(user.isNotNull() & ~is_integer_text(user), F.lit("bad_user_id"))
         .when(fecha.isNotNull() & ~is_day_text(fecha), F.lit("bad_fecha"))
         .when(cost.isNotNull() & ~is_decimal_text(cost), F.lit("bad_cost"))

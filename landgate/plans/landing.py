@@ -12,7 +12,8 @@ from landgate.functions.times import utc_date
 from landgate.operators import manifest as mf
 from landgate.operators import schema as sc
 from landgate.operators import validation as va
-from landgate.session import MAX_BROADCAST_FILES, bounded_broadcast, materialize
+from landgate.operators.by_header import read_by_header
+from landgate.session import MAX_BROADCAST_FILES, bounded_broadcast, materialize, work_dir
 from landgate.sources.tables import Landing, read_table
 
 DEFAULT_AS_OF = dt.date(2026, 12, 31)
@@ -280,3 +281,13 @@ def csv_header_conformance(spark: SparkSession, tables_dir: str) -> DataFrame:
     names = F.transform(F.array_sort(F.collect_list(F.struct("ordinal", F.col("path")[0].alias("name")))), lambda f: f["name"])
     contracts = lz.t.contract_fields.where(F.size("path") == 1).groupBy("contract_id").agg(names.alias("names"))
     return va.header_conformance(files, first[0].unionByName(first[1]), contracts)
+
+
+def ingest_csv_by_header(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed receipts of the partner files, each read by its own header; refused files go to ``<out_dir>/refused``."""
+    lz = LandingZone(spark, tables_dir)
+    seps = lz.flows.select("flow_id", separator(F.col("read_options")).alias("sep"))
+    files = read_table(spark, tables_dir, "partner_files").join(seps, "flow_id").select("file_id", "sep")
+    read = read_by_header(files, read_table(spark, tables_dir, "partner_lines"), lz.declared_separators())
+    read.refused.write.parquet(f"{out_dir or work_dir(spark, 'partners')}/refused")
+    return read.rows
