@@ -132,3 +132,26 @@ def test_quarantine_moves_once_and_never_overwrites(spark, tmp_path):
     assert (err / "clash.parquet").read_bytes() == b"theirs" and (src / "clash.parquet").exists()
     second = {r.file_id: r.status for r in q.quarantine_files(moves).collect()}
     assert second == {1: "done_before", 2: "exists", 3: "no_destination"}
+
+
+def test_damage_in_one_row_group_is_named(spark, scratch):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from landgate.sources.footers import damaged_parts
+
+    # Made-up files: one whole, one broken in its second of three parts, one without a footer, one without rows.
+    table = pa.table({"a": range(30), "b": [str(i) for i in range(30)]})
+    for name, rows in (("good", table), ("bad", table), ("none", table.slice(0, 0))):
+        pq.write_table(rows, f"{scratch}/{name}.parquet", row_group_size=10)
+    column = pq.ParquetFile(f"{scratch}/bad.parquet").metadata.row_group(1).column(1)
+    with open(f"{scratch}/bad.parquet", "r+b") as f:
+        f.seek(column.dictionary_page_offset)
+        f.write(b"\xff" * column.total_compressed_size)
+    with open(f"{scratch}/junk.parquet", "wb") as f:
+        f.write(b"junk")
+    files = spark.createDataFrame([(i, f"{scratch}/{n}.parquet") for i, n in enumerate(["good", "bad", "none", "junk"])],
+                                  "file_id long, location string")
+    found = {(r.file_id, r.row_group): (r.n_rows, r.damaged) for r in damaged_parts(files).collect()}
+    assert found == {(0, 0): (10, False), (0, 1): (10, False), (0, 2): (10, False), (1, 0): (10, False), (1, 1): (10, True),
+                     (1, 2): (10, False), (3, None): (None, True)}
