@@ -75,7 +75,7 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quality measures and verdict of every document; at most 1% of a language's good documents are lost."""
+    """Quality measures and verdict of every document; at most 5% of a language's good documents are lost."""
     judged = quality.risk_controlled(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 

@@ -3,9 +3,10 @@
 Each text is measured once: words, symbols, repeated lines and repeated eight-word runs. A rule
 rejects a text when one measure, as a share of the text, reaches a cutoff. Cutoffs are chosen per
 stratum (language, say) from a fixed ladder: on labelled good documents the exact binomial
-test must show that the rule rejects at most ``max_false`` of them, at a significance divided by the
-number of rules, cutoffs and strata tried. So with probability ``1 - error`` every chosen
-cutoff keeps its promise at once. The strictest cutoff that passes is taken; a stratum with too few
+test must show that the rule rejects at most its part of ``max_false``, at a significance divided by the
+number of rules and strata. A ladder is climbed from its most lenient cutoff and left at the first that fails, and
+tests in a fixed order need no correction among themselves. So with probability ``1 - error`` every chosen
+cutoff keeps its promise at once. The strictest cutoff reached is taken; a stratum with too few
 labels to prove anything gets no rule.
 
 Everything here is built from DataFrame functions. Defined results for odd input: null, empty and blank
@@ -15,7 +16,7 @@ rows are each judged; only the named columns are read.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landgate.session import bounded_broadcast, materialize
@@ -95,7 +96,7 @@ def at_most(k: Column, n: Column, p: float) -> Column:
     return F.exp(F.aggregate(steps, start, add, lambda a: a["total"]))
 
 
-def choose_cutoffs(good: DataFrame, max_false: float = 0.01, error: float = 0.05) -> DataFrame:
+def choose_cutoffs(good: DataFrame, max_false: float = 0.05, error: float = 0.05) -> DataFrame:
     """(stratum, rule, cutoff, n_good, n_rejected): the strictest proven cutoff of each rule and stratum.
 
     ``good`` holds the measures of documents labelled good. ``max_false`` is shared out among the rules.
@@ -106,14 +107,16 @@ def choose_cutoffs(good: DataFrame, max_false: float = 0.01, error: float = 0.05
         F.count("*").alias("n_good"),
         F.array(*[F.count_if(measures[rule] >= cut) for rule, cut in ladder]).alias("rejected"))
     counts = materialize(counts)
-    tests = max(1, counts.count()) * len(ladder)
+    tests = max(1, counts.count()) * len(LADDERS)
     each = max_false / len(LADDERS)
     steps = F.array(*[F.struct(F.lit(rule).alias("rule"), F.lit(cut).alias("cutoff")) for rule, cut in ladder])
     tried = counts.select("stratum", "n_good", F.explode(F.arrays_zip(steps.alias("step"), F.col("rejected").alias("k"))).alias("x"))
     tried = tried.select("stratum", "n_good", "x.step.rule", "x.step.cutoff", F.col("x.k").alias("n_rejected"))
     # A rate above the limit can't pass, and is left out before the sum over its terms.
     chance = F.when(F.col("n_rejected") < each * F.col("n_good"), at_most(F.col("n_rejected"), F.col("n_good"), each))
-    proven = tried.where(F.coalesce(chance, F.lit(1.0)) <= error / tests)
+    climb = Window.partitionBy("stratum", "rule").orderBy(F.desc("cutoff"))
+    passed = F.min(F.coalesce(chance, F.lit(1.0)) <= error / tests).over(climb)
+    proven = tried.withColumn("passed", passed).where("passed")
     best = F.min(F.struct("cutoff", "n_good", "n_rejected")).alias("best")
     return proven.groupBy("stratum", "rule").agg(best).select("stratum", "rule", "best.*")
 
@@ -129,7 +132,7 @@ def judge(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
     return joined.withColumn("base_failed", base_failed()).withColumn("kept", ~F.col("base_failed") & ~rejected).drop("of", "cutoffs")
 
 
-def risk_controlled(docs: DataFrame, labels: DataFrame, max_false: float = 0.01, error: float = 0.05, id_col: str = "doc_id",
+def risk_controlled(docs: DataFrame, labels: DataFrame, max_false: float = 0.05, error: float = 0.05, id_col: str = "doc_id",
                     text_col: str = "text", stratum_col: str = "lang", label_col: str = "quality") -> DataFrame:
     """Measures and verdict of every document; cutoffs come from documents labelled 1."""
     measured = materialize(measure(docs, id_col, text_col, stratum_col))

@@ -6,11 +6,11 @@ conversation, found by pointer jumping, so a chain of n events takes log(n) roun
 checked against the tool's declared parameters, and every event is written as canonical JSON: keys
 sorted, no white space.
 
-Everything here is built from DataFrame functions. Defined results for odd input: an event that
-occurs twice under one identifier counts once (its smallest form); calls without a result, results
-without a call, unknown tools and broken JSON are kept and flagged in ``problems``; an event that
-follows a missing event starts a chain; events on a cycle have a null ``depth``; events without a
-conversation or identifier are left out.
+Everything here is built from DataFrame functions. Every event gives one row, and what is odd about it is
+named in ``problems``: a call without a result, a result without a call, an unknown tool, broken JSON, an identifier
+that other events have too, or none. Rows equal in every column count once. An event that follows a missing
+event starts a chain; events on a cycle, or without a conversation or identifier, have a null ``depth``.
+Events that share an identifier share a place: behind the smallest of the events they name.
 """
 
 from __future__ import annotations
@@ -26,15 +26,14 @@ TYPES = {"string": "STRING", "integer": "BIGINT", "number": "BIGINT|DOUBLE|DECIM
          "array": "ARRAY<.*", "object": "OBJECT<.*"}
 
 
-def distinct_events(events: DataFrame) -> DataFrame:
-    """One row per conversation and event identifier."""
-    others = [c for c in events.columns if c not in ID]
+def places(events: DataFrame) -> DataFrame:
+    """One row per conversation and event identifier: what it ``follows`` and how many events have it."""
     known = events.where("conv_id is not null and event_id is not null")
-    return known.groupBy(*ID).agg(F.min(F.struct(*others)).alias("row")).select(*ID, "row.*")
+    return known.groupBy(*ID).agg(F.min("follows").alias("follows"), F.count("*").alias("n_events"))
 
 
 def depths(events: DataFrame) -> DataFrame:
-    """(conv_id, event_id, depth): how many events each one follows, directly or not.
+    """(conv_id, event_id, depth): how many of the ``places`` each one follows, directly or not.
 
     Every round doubles the distance that each event's pointer spans. Pointers that are still
     open after as many rounds as the longest possible chain needs lie on a cycle.
@@ -86,8 +85,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     Returns conv_id, ``depth`` (sort a conversation by it, then by event_id), event_id, ``kind``, call_id,
     ``linked``, ``problems`` and ``json``.
     """
-    calls = materialize(distinct_events(calls.select(*ID, "follows", "call_id", "name", "arguments")))
-    results = materialize(distinct_events(results.select(*ID, "follows", "call_id", "content")))
+    calls = materialize(calls.select(*ID, "follows", "call_id", "name", "arguments").distinct())
+    results = materialize(results.select(*ID, "follows", "call_id", "content").distinct())
     parameter = F.when(F.col("parameter").isNotNull(), F.struct(
         F.col("parameter").alias("name"), "type", F.coalesce("required", F.lit(False)).alias("required")))
     declared = tools.groupBy("name").agg(F.array_sort(F.collect_set(parameter)).alias("parameters"))
@@ -111,8 +110,12 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     two = results.join(asked.hint("shuffle_hash"), pair, "left").select(
         *ID, "follows", F.lit("result").alias("kind"), "call_id", linked.alias("linked"),
         F.array(F.when(~linked, F.lit("no call"))).alias("problems"), result_json.alias("json"))
-    events = materialize(one.unionByName(two).withColumn("problems", F.array_compact("problems")))
-    return events.join(depths(events), ID).select("conv_id", "depth", "event_id", "kind", "call_id", "linked", "problems", "json")
+    events = materialize(one.unionByName(two))
+    each = materialize(places(events))
+    events = events.drop("follows").join(each.join(depths(each), ID), ID, "left")
+    identifier = F.when(F.col("n_events").isNull(), "no identifier").when(F.col("n_events") > 1, "shared identifier")
+    events = events.withColumn("problems", F.array_compact(F.array_append("problems", identifier)))
+    return events.select("conv_id", "depth", "event_id", "kind", "call_id", "linked", "problems", "json")
 
 
 def _json(column: str) -> Column:

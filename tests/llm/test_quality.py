@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 from fractions import Fraction
 from math import comb
@@ -61,6 +62,23 @@ def test_cutoffs_keep_good_documents_and_reject_bad_ones(spark):
     assert quality.risk_controlled(docs.limit(0), labels.limit(0)).count() == 0
 
 
+def test_ladders_are_left_at_the_first_cutoff_that_fails(spark):
+    # Of 2,000 good documents, 20 have many symbols, which the limit allows, and 300 have some.
+    shares = [0.4] * 20 + [0.1] * 300 + [0.0] * 1_680
+    good = spark.createDataFrame([("aa", int(1_000 * s), 1_000, 0, 100, 0, 10) for s in shares],
+                                 "stratum string, n_symbols int, word_chars int, n_repeat_words int, n_words int, n_dup_lines int, n_lines int")
+    found = {r.rule: (r.cutoff, r.n_rejected) for r in quality.choose_cutoffs(good, max_false=0.06).collect()}
+    assert found == {"symbol_share": (0.12, 20), "repeat_share": (0.05, 0), "dup_line_share": (0.1, 0)}
+
+
+def test_labelled_documents_prove_some_cutoff(spark):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs, labels = (spark.read.parquet(os.path.join(tables, f"{t}.parquet")) for t in ("documents", "labels"))
+    good = docs.join(labels.where("quality = 1").select("doc_id"), "doc_id")
+    found = quality.choose_cutoffs(quality.measure(good)).collect()
+    assert found and all(r.n_rejected < 0.02 * r.n_good for r in found)
+
+
 def test_main_path_runs_no_python(spark):
     docs = spark.createDataFrame([(1, "a b", "aa")], "doc_id long, text string, lang string")
     plan = quality.measure(docs)._jdf.queryExecution().executedPlan().toString()
