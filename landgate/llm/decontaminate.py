@@ -21,14 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from landgate.llm.text import FOLD, folded_words, utf8
+from landgate.llm.text import FOLD, folded_words, text_key, utf8
 from landgate.session import bounded_broadcast, materialize
 
 # Bytes of benchmark text whose windows one task holds at once; a larger benchmark is
 # matched in as many sets as it takes, one scan of the documents for each.
 MAX_SET_BYTES = 4 << 20
-HITS = "id long, text string, hits array<int>, items array<string>"
-SUMMARY = ("id long, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean, "
+HITS = "id long, text_key long, text string, hits array<int>, items array<string>"
+SUMMARY = ("id long, text_key long, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean, "
            "longest_hit long, items array<string>, hit_spans array<int>")
 
 
@@ -102,11 +102,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, id_col:
                item_col: str = "item_id", item_text_col: str = "text", max_set_bytes: int = MAX_SET_BYTES) -> DataFrame:
     """One row per document: its words, those inside leaked windows, and the items they come from.
 
-    ``hit_spans`` lists start and end word of each leaked span, flattened.
+    ``hit_spans`` lists start and end word of each leaked span, flattened; ``text_key`` tells
+    texts under the same id apart.
     """
     spark = docs.sparkSession
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"),
-                       F.array().cast("array<int>").alias("hits"), F.array().cast("array<string>").alias("items"))
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), text_key(docs[text_col]).alias("text_key"),
+                       F.col(text_col).cast("string").alias("text"), F.array().cast("array<int>").alias("hits"), F.array().cast("array<string>").alias("items"))
     previous = None
     for one in window_sets(benchmark, window, item_col, item_text_col, max_set_bytes):
         if previous is not None:
@@ -120,8 +121,8 @@ def _scanner(shared, last: bool):
         known = shared.value
         for batch in batches:
             out = []
-            for key, text, hits, items in zip(batch.column("id").to_pylist(), utf8(batch, "text"),
-                                              batch.column("hits").to_pylist(), batch.column("items").to_pylist()):
+            own = [batch.column(c).to_pylist() for c in ("id", "text_key", "hits", "items")]
+            for key, own_text, hits, items, text in zip(*own, utf8(batch, "text")):
                 words = folded_words(text)
                 spans, found = list(zip(hits[::2], hits[1::2])), set(items)
                 for start, end, which in scan(known, words):
@@ -134,9 +135,9 @@ def _scanner(shared, last: bool):
                     hit = sum(end - start for start, end in spans)
                     digest = hashlib.sha256(",".join(found).encode()).hexdigest()
                     longest = max((end - start for start, end in spans), default=0)
-                    out.append((key, len(words), hit, len(found), digest, hit > 0, longest, found, flat))
+                    out.append((key, own_text, len(words), hit, len(found), digest, hit > 0, longest, found, flat))
                 else:
-                    out.append((key, text, flat, found))
+                    out.append((key, own_text, text, flat, found))
             yield _batch(out, SUMMARY if last else HITS)
     return summarise
 
@@ -157,16 +158,17 @@ def remove_leaks(docs: DataFrame, leaks: DataFrame, drop_from: int = 10, id_col:
     """``docs`` without its leaked passages, same columns.
 
     A document with a leaked run of ``drop_from`` words or more goes; one that only holds
-    shorter items loses those words and stays. Documents without leaks, and documents
-    without an id, are returned as they are.
+    shorter items loses those words and stays. Documents without leaks are returned as they
+    are. Spans belong to an id and its text, so rows that share an id are cut each by its own.
     """
-    hit = materialize(leaks.where(F.col("contaminated") & F.col(id_col).isNotNull()).select(
-        F.col(id_col).alias("_leak_id"), F.col("hit_spans").alias("_leak_spans"),
-        (F.col("longest_hit") >= drop_from).alias("_leak_drop")).dropDuplicates(["_leak_id"]))
-    joined = docs.join(bounded_broadcast(hit), docs[id_col] == hit["_leak_id"], "left")
-    cut = F.pandas_udf(_cut_spans, "string")(F.when(F.col("_leak_spans").isNotNull(), docs[text_col]), "_leak_spans")
-    text = F.when(F.col("_leak_spans").isNull(), docs[text_col]).otherwise(cut).alias(text_col)
-    return joined.where(~F.coalesce("_leak_drop", F.lit(False))).select(
+    hit = materialize(leaks.where("contaminated").select(
+        F.col(id_col).alias("id"), "text_key", "hit_spans", (F.col("longest_hit") >= drop_from).alias("drop")
+    ).dropDuplicates(["id", "text_key"]))
+    same = docs[id_col].cast("long").eqNullSafe(hit["id"]) & (text_key(docs[text_col]) == hit["text_key"])
+    spans = hit["hit_spans"]
+    cut = F.pandas_udf(_cut_spans, "string")(F.when(spans.isNotNull(), docs[text_col]), spans)
+    text = F.when(spans.isNull(), docs[text_col]).otherwise(cut).alias(text_col)
+    return docs.join(bounded_broadcast(hit), same, "left").where(~F.coalesce(hit["drop"], F.lit(False))).select(
         [text if c == text_col else docs[c] for c in docs.columns])
 
 

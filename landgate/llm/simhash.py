@@ -7,8 +7,10 @@ one block. For each block a vantage-point tree splits the fingerprints by their
 distance, within the block, to chosen points. By the triangle inequality a pair can
 only be parted where its distance lies that close to a node's threshold, so fingerprints
 at such a boundary also visit the neighbouring shard, and every linked pair meets in a
-shard. With more blocks than ``max_bits`` (the default) a linked pair agrees in some
+shard. By default the blocks are so wide that linked pairs may differ in one bit of a block
+(two blocks for three bits). With more blocks than ``max_bits`` a linked pair agrees in some
 choice of ``blocks - max_bits`` blocks; there the margin is zero and nothing is copied.
+A shard that is still large is split once more by a tree of its own, inside its task.
 
 Defined results for odd input: null, empty and blank texts have fingerprint zero and are
 linked like any other; repeated rows are each returned; documents without an id take part
@@ -28,14 +30,15 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from landgate.llm.components import connected_components
-from landgate.llm.text import utf8
+from landgate.llm.text import text_key, utf8
 from landgate.session import materialize
 
 SEED = 42
-# Fingerprints that one shard should hold, and those drawn to place the vantage points.
-# Both only balance the work: any tree finds the same links.
+# Fingerprints that one shard should hold, those drawn to place the vantage points, and the
+# depth of the trees that all tasks share. They only balance the work: any tree finds the same links.
 SHARD_ROWS = 512
 SAMPLE_ROWS = 1 << 16
+SHARED_DEPTH = 14
 
 
 def fingerprint(text: bytes | None, shingle_words: int = 3) -> int:
@@ -55,14 +58,16 @@ def fingerprint(text: bytes | None, shingle_words: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, fp): each document's fingerprint as a signed 64-bit integer."""
+    """(id, text_key, fp): each document's fingerprint as a signed 64-bit integer, and a hash that tells texts apart."""
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             fps = np.fromiter((fingerprint(t, shingle_words) for t in utf8(batch, "text")), np.uint64, batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(fps.view(np.int64))], ["id", "fp"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("text_key"), pa.array(fps.view(np.int64))],
+                                             ["id", "text_key", "fp"])
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    return rows.mapInArrow(compute, "id long, fp long")
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), text_key(docs[text_col]).alias("text_key"),
+                       F.col(text_col).cast("string").alias("text"))
+    return rows.mapInArrow(compute, "id long, text_key long, fp long")
 
 
 class VantageTree:
@@ -128,21 +133,34 @@ def spanning_links(codes: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.nda
     return np.concatenate([none, *left]), np.concatenate([none, *right])
 
 
+def shard_links(codes: np.ndarray, max_bits: int, mask: int, margin: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links within one shard; a large one is first split by a tree over its own codes."""
+    if len(codes) <= 8 * SHARD_ROWS:
+        return spanning_links(codes, max_bits)
+    tree = VantageTree(codes, mask, margin, (len(codes) // SHARD_ROWS).bit_length(), seed=len(codes))
+    picked, leaves = tree.shards(codes)
+    order = np.argsort(leaves, kind="stable")
+    cuts = np.flatnonzero(np.diff(leaves[order])) + 1
+    found = [spanning_links(part, max_bits) for part in np.split(codes[picked[order]], cuts)]
+    return np.concatenate([a for a, _ in found]), np.concatenate([b for _, b in found])
+
+
 def near_links(codes: DataFrame, max_bits: int = 3, blocks: int | None = None) -> DataFrame:
     """(a, b): links between distinct fingerprints that connect all within ``max_bits`` bits.
 
     ``codes`` has one column ``fp`` without repeats.
     """
     rows = codes.count()
-    blocks = blocks or max_bits + 1 + (rows > 1 << 27) + (rows > 1 << 33)
+    blocks = blocks or max(1, (max_bits + 1) // 2)
+    margin = max_bits // blocks
     edges = [64 * i // blocks for i in range(blocks + 1)]
     parts = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:])]
     masks = [sum(chosen) for chosen in combinations(parts, max(1, blocks - max_bits))]
-    depth = min((rows // SHARD_ROWS).bit_length(), 14)
+    depth = min((rows // SHARD_ROWS).bit_length(), SHARED_DEPTH)
     drawn = codes.sample(min(1.0, SAMPLE_ROWS / max(1, rows)), seed=1).limit(2 * SAMPLE_ROWS).toPandas()["fp"]
     sample = drawn.to_numpy(np.int64).view(np.uint64)
     trees = codes.sparkSession.sparkContext.broadcast(
-        [VantageTree(sample, mask, max_bits // blocks, depth, seed) for seed, mask in enumerate(masks)])
+        [VantageTree(sample, mask, margin, depth, seed) for seed, mask in enumerate(masks)])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,7 +171,8 @@ def near_links(codes: DataFrame, max_bits: int = 3, blocks: int | None = None) -
                 yield pa.RecordBatch.from_arrays([pa.array(shard), pa.array(fps[picked].view(np.int64))], ["shard", "fp"])
 
     def link(shard: pd.DataFrame) -> pd.DataFrame:
-        a, b = spanning_links(shard["fp"].to_numpy(np.int64).view(np.uint64), max_bits)
+        mask = masks[int(shard["shard"].iloc[0]) % len(masks)]
+        a, b = shard_links(shard["fp"].to_numpy(np.int64).view(np.uint64), max_bits, mask, margin)
         return pd.DataFrame({"a": a.view(np.int64), "b": b.view(np.int64)})
 
     return codes.mapInArrow(place, "shard long, fp long").groupBy("shard").applyInPandas(link, "a long, b long").distinct()
@@ -166,22 +185,31 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3,
     The component id is the smallest document id that can be reached over links of at
     most ``max_bits`` differing bits, the document's own included.
     """
+    return _grouped(docs, shingle_words, max_bits, id_col, text_col).select(
+        F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
+        F.col("first.id").alias("component_id"))
+
+
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int, id_col: str, text_col: str) -> DataFrame:
+    """``fingerprints`` with ``first``, the first document of each one's group: smallest id, then text key."""
     rows = materialize(fingerprints(docs, shingle_words, id_col, text_col))
-    codes = materialize(rows.groupBy("fp").agg(F.min("id").alias("first_id")))
+    place = F.struct(F.col("id").isNull().alias("no_id"), "id", "text_key")
+    codes = materialize(rows.groupBy("fp").agg(F.min(place).alias("own_first")))
     roots = connected_components(materialize(near_links(codes.select("fp"), max_bits))).withColumnRenamed("node", "fp")
     grouped = codes.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
-    first = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    labels = materialize(grouped.join(first, "root").select("fp", "component_id"))
-    return rows.join(labels, "fp").select(
-        F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+    first = grouped.groupBy("root").agg(F.min("own_first").alias("first"))
+    return rows.join(materialize(grouped.join(first, "root").select("fp", "first")), "fp")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3, id_col: str = "doc_id",
                          text_col: str = "text") -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with the smallest id.
 
-    Rows that repeat a document id stay or go together; rows without an id stay.
+    A document is an id with a text: an id that carries two texts is judged for each, and rows
+    that repeat both stay or go together. A document without an id stays only if its group has none with one.
     """
-    groups = near_duplicates(docs, shingle_words, max_bits, id_col, text_col)
-    surplus = materialize(groups.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct())
-    return docs.join(surplus, id_col, "left_anti").select(docs.columns)
+    groups = _grouped(docs, shingle_words, max_bits, id_col, text_col)
+    first = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("text_key") == F.col("first.text_key"))
+    surplus = materialize(groups.where(~first).select("id", "text_key").distinct())
+    same = docs[id_col].cast("long").eqNullSafe(surplus["id"]) & (text_key(docs[text_col]) == surplus["text_key"])
+    return docs.join(surplus, same, "left_anti")

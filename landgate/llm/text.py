@@ -30,6 +30,11 @@ def folded_words(text: bytes | None) -> list[bytes]:
     return text.translate(FOLD).split() if text else []
 
 
+def text_key(text: Column) -> Column:
+    """A 64-bit hash that, beside its id, tells a document's text from others under the same id."""
+    return F.xxhash64(text.cast("string"))
+
+
 def fold_of(key: int, folds: int) -> int:
     """The cross-validation fold of an integer key: its decimal text's CRC-32 modulo ``folds``."""
     return zlib.crc32(str(key).encode()) % folds

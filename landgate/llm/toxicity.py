@@ -1,6 +1,6 @@
 """Toxicity scores from a small convolutional text classifier.
 
-Words are looked up in hashed embeddings: one for the word and one for each of some
+Words are looked up in hashed embeddings: one for the whole word and one for each of some
 prefixes, so inflected forms share what is learnt. Filters of several widths slide over
 the words, the strongest response of each filter anywhere in the text is kept (max
 pooling), and a logistic unit turns these into a score. The model is trained with plain
@@ -25,6 +25,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from landgate.llm.text import folded_words, utf8
 
@@ -35,16 +36,18 @@ SAMPLE_WORDS = 20_000
 CUT = 0.3
 
 BUCKETS, DIMS, FILTERS, WIDTHS = 1 << 17, 8, 6, (1, 2, 3)
-PREFIX_BYTES = (4, 5, 6, 7, 16)
+PREFIX_BYTES = (4, 5, 6, 7)
+LOOKUPS = len(PREFIX_BYTES) + 1
 CHUNK_WORDS = 1 << 16
 
 
 def features(words: list[bytes]) -> np.ndarray:
-    """(words, prefixes) embedding buckets from each word's first bytes."""
-    head, tail = np.array(words, "S16").view("<u8").reshape(-1, 2).T
-    out = np.empty((len(words), len(PREFIX_BYTES)), np.int64)
-    for i, size in enumerate(PREFIX_BYTES):
-        part = head & np.uint64((1 << 8 * size) - 1) if size < 8 else head ^ tail * np.uint64(0xC2B2AE3D27D4EB4F)
+    """(words, lookups) embedding buckets from each word's first bytes and from the whole word."""
+    head = np.array(words, "S8").view("<u8")
+    parts = [head & np.uint64((1 << 8 * size) - 1) for size in PREFIX_BYTES]
+    parts.append(np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)))
+    out = np.empty((len(words), LOOKUPS), np.int64)
+    for i, part in enumerate(parts):
         mixed = (part + np.uint64(i)) * np.uint64(0x9E3779B97F4A7C15)
         out[:, i] = (mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(64 - 17)
     return out
@@ -61,14 +64,17 @@ class ToxicityModel:
     shift: float = 0.0
     thresholds: dict[str, float] = field(default_factory=dict)
 
-    def responses(self, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each filter's strongest response, and where it stands, over a run of words."""
+    def responses(self, buckets: np.ndarray, starts: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Each filter's strongest response, and where it stands, over a run of words.
+
+        With ``starts``, only windows that begin at one of the first so many words count.
+        """
         vectors = np.zeros((len(buckets) + max(WIDTHS) - 1, DIMS), np.float32)
         for column in buckets.T:
             vectors[:len(buckets)] += self.embed[column]
         best, where = [], []
         for width, weights in zip(WIDTHS, self.filters):
-            total = sum(vectors[i:i + len(buckets)] @ weights[i] for i in range(width))
+            total = sum(vectors[i:i + len(buckets)] @ weights[i] for i in range(width))[:starts]
             at = total.argmax(axis=0)
             where.append(at)
             best.append(total[at, np.arange(FILTERS)])
@@ -78,7 +84,7 @@ class ToxicityModel:
         """Max-pooled responses of a whole text, read in overlapping runs of bounded length."""
         best = np.zeros(FILTERS * len(WIDTHS), np.float32)
         for start in range(0, len(words), CHUNK_WORDS):
-            run, _ = self.responses(features(words[start:start + CHUNK_WORDS + max(WIDTHS) - 1]))
+            run, _ = self.responses(features(words[start:start + CHUNK_WORDS + max(WIDTHS) - 1]), CHUNK_WORDS)
             best = np.maximum(best, run + self.bias)
         return best
 
@@ -94,7 +100,7 @@ def train(texts: list[bytes], labels: np.ndarray, epochs: int = 3, rate: float =
     toxic documents, so that training begins from informative words.
     """
     rng = np.random.default_rng(seed)
-    docs = [features(folded_words(t)) if folded_words(t) else np.zeros((0, len(PREFIX_BYTES)), np.int64) for t in texts]
+    docs = [features(folded_words(t)) if folded_words(t) else np.zeros((0, LOOKUPS), np.int64) for t in texts]
     counts = np.zeros((2, BUCKETS), np.float32)
     for doc, label in zip(docs, labels):
         counts[int(label), np.unique(doc)] += 1
@@ -102,7 +108,7 @@ def train(texts: list[bytes], labels: np.ndarray, epochs: int = 3, rate: float =
     odds = np.log((counts[1] + share) / (share * (counts[0] + 1)))
     seen = counts.sum(axis=0)
     embed = rng.normal(0, 0.02, (BUCKETS, DIMS)).astype(np.float32)
-    embed[:, 0] = np.clip(odds * seen / (seen + 8), -1, 3) / len(PREFIX_BYTES)
+    embed[:, 0] = np.clip(odds * seen / (seen + 8), -1, 3) / LOOKUPS
     filters = [rng.normal(0, 0.1, (w, DIMS, FILTERS)).astype(np.float32) for w in WIDTHS]
     for weights in filters:
         weights[0, 0] += 1

@@ -60,13 +60,14 @@ def test_empty_tables(spark):
 
 def test_removal_cuts_short_items_and_drops_long_leaks(spark):
     rows = [(1, "Keep this, please: Secret Answer! and this.", "a"), (2, "x " + "a b c d e f g h i j" + " y", "b"),
-            (3, "clean text", None), (None, "secret answer", None), (4, None, None)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, _leak string")
+            (3, "clean text", None), (None, "secret answer", None), (4, None, None),
+            (1, "secret answer", "same id"), (1, "Nothing here", "same id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, hit_spans string")
     bench = spark.createDataFrame([(1, "secret answer"), (2, "A B C D E F G H I J")], "item_id long, text string")
     kept = d.remove_leaks(docs, d.find_leaks(docs, bench))
     assert kept.columns == docs.columns
     assert {(r.doc_id, r.text) for r in kept.collect()} == {
-        (1, "Keep this, please: ! and this."), (3, "clean text"), (None, "secret answer"), (4, None)}
+        (1, "Keep this, please: ! and this."), (3, "clean text"), (None, ""), (4, None), (1, ""), (1, "Nothing here")}
 
 
 def test_cut_spans_keeps_the_rest_byte_for_byte():

@@ -68,15 +68,26 @@ def test_odd_rows(spark):
     assert out == [(1, 1), (1, 1), (2, 2), (3, 2), (None, 1)]
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted((r.doc_id for r in kept.collect()), key=str) == [1, 1, 2, None]
+    assert sorted((r.doc_id for r in kept.collect()), key=str) == [1, 1, 2]
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("blocks", [1, 2, 4, 5])
-def test_every_linked_pair_meets_in_a_shard(spark, monkeypatch, blocks):
-    """With few blocks the shards overlap at their boundaries; with more than the bits they need not."""
+def test_an_id_with_two_texts_loses_neither(spark):
+    a, b = "one two three four", "five six seven eight"
+    docs = spark.createDataFrame([(5, a, "x"), (9, a, "x"), (3, b, "x"), (5, b, "x"), (None, "nine ten", "x")], DOCS)
+    kept = simhash.drop_near_duplicates(docs).collect()
+    assert {(r.doc_id, r.text) for r in kept} == {(5, a), (3, b), (None, "nine ten")} and len(kept) == 3
+
+
+@pytest.mark.parametrize("blocks, depth", [(None, 14), (None, 0), (1, 14), (2, 1), (4, 14), (5, 14)])
+def test_every_linked_pair_meets_in_a_shard(spark, monkeypatch, blocks, depth):
+    """With few blocks the shards overlap at their boundaries; with more than the bits they need not.
+
+    Shared trees of little depth leave the splitting to the tasks.
+    """
     monkeypatch.setattr(simhash, "SHARD_ROWS", 16)
-    rng = np.random.default_rng(blocks)
+    monkeypatch.setattr(simhash, "SHARED_DEPTH", depth)
+    rng = np.random.default_rng(blocks or 9)
     codes = set(rng.integers(-2**63, 2**63, 150).tolist())
     for code in list(codes):
         for _ in range(2):

@@ -46,3 +46,27 @@ def test_no_labels(spark):
     docs = spark.createDataFrame([(1, "a b", None)], "doc_id long, text string, lang string")
     model = toxicity.fit(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert toxicity.score_documents(docs, model).count() == 1
+
+
+def plain_pooled(model, words):
+    """Filter responses of a whole text, one window after the other."""
+    rows = [model.embed[b].sum(axis=0) for b in toxicity.features(words)] + [np.zeros(toxicity.DIMS)] * 2
+    best = [max(sum(rows[at + i] @ weights[i, :, f] for i in range(width)) for at in range(len(words)))
+            for width, weights in zip(toxicity.WIDTHS, model.filters) for f in range(toxicity.FILTERS)]
+    return np.maximum(np.array(best) + model.bias, 0)
+
+
+def test_scores_do_not_depend_on_how_long_texts_are_read(monkeypatch):
+    rng = np.random.default_rng(1)
+    words = [f"word{i}".encode() for i in rng.integers(0, 300, 60)]
+    model = toxicity.train([b"word1 word2 word3", b"word4 word5"] * 10, np.array([1, 0] * 10))
+    model.embed += rng.normal(0, 1, model.embed.shape).astype(np.float32)
+    for n in (1, 2, 7, 8, 9, 60):
+        for run in (1, 4, 7, 100):
+            monkeypatch.setattr(toxicity, "CHUNK_WORDS", run)
+            assert np.allclose(model.pooled(words[:n]), plain_pooled(model, words[:n]), atol=1e-4)
+
+
+def test_words_are_told_apart_by_their_ends():
+    one, other = toxicity.features([b"donaudampfschifffahrt", b"donaudampfschifffahrer"])
+    assert (one == other).sum() == len(toxicity.PREFIX_BYTES)
