@@ -46,14 +46,14 @@ def dedupe_communications(comm: DataFrame) -> DataFrame:
     return comm.groupBy(*MESSAGE_COLUMNS).agg(F.count("*").alias("n_copies"))
 
 
-def _latest_order() -> Column:
+def latest_order() -> Column:
     """Ordering of a message's rows: event time (null lowest), state rank, file id."""
     return F.struct(F.col("event_at").isNotNull(), F.col("event_at"), state_rank(F.col("estado")), F.col("file_id"))
 
 
 def latest_state_agg(prefix: str = "") -> list[Column]:
     """Aggregates giving a message's latest row, to use after ``groupBy(comm_id)``."""
-    chosen = F.max(F.struct(_latest_order().alias("o"), F.struct("estado", "event_at", "file_id", "user_id", "channel")
+    chosen = F.max(F.struct(latest_order().alias("o"), F.struct("estado", "event_at", "file_id", "user_id", "channel")
                             .alias("v"))).alias(prefix + "_latest")
     return [chosen, F.min("user_id").alias(prefix + "_min_user")]
 
