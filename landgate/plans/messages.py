@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from landgate.operators import manifest as mf
 from landgate.operators import messages as m
 from landgate.operators import states
+from landgate.plans.pipeline import run_named_stages
 from landgate.session import MAX_BROADCAST_FILES, bounded_broadcast, work_dir
+from landgate.sources.sinks import write_parquet
 from landgate.sources.tables import Landing
 
 
@@ -38,6 +40,21 @@ def files_with_entity(t: Landing) -> DataFrame:
     return bounded_broadcast(files, MAX_BROADCAST_FILES)
 
 
+def named_stage_results(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the messages' latest states in named stages; how many rows and which columns each stage left."""
+    table = f"{out_dir or work_dir(spark, 'stages')}/table"
+
+    def load(states: DataFrame) -> DataFrame:
+        write_parquet(states, table)
+        return spark.read.parquet(table)
+
+    results = run_named_stages([
+        ("extract", lambda: Landing(spark, tables_dir).communications), ("clean", m.clean_communications),
+        ("latest", lambda rows: m.latest_state(rows).select(*m.LATEST_STATE_COLUMNS)), ("load", load)])
+    rows = [(name, i, df.count(), sorted(df.columns)) for i, (name, df) in enumerate(results.items(), 1)]
+    return spark.createDataFrame(rows, "stage string, position int, n_rows long, columns array<string>")
+
+
 def late_rows(spark: SparkSession, tables_dir: str, threshold_hours: float = 48.0) -> DataFrame:
     """Rows per flow and landing day, and how many arrived late."""
     t = Landing(spark, tables_dir)
