@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landgate.session import spread
 from landgate.sources.locations import default_root, resolve
 
 LISTING_SCHEMA = "root string, path string, size long, modified_at timestamp, is_dir boolean"
@@ -52,8 +53,7 @@ def list_files(spark: SparkSession, roots: Sequence[str], fan_out_levels: int =
     for _ in range(fan_out_levels):
         level = folders.mapInPandas(_list_partition(False, default), LISTING_SCHEMA).cache()
         files.append(level.where(~F.col("is_dir")))
-        folders = level.where("is_dir").select("root", F.col("path").alias("folder")).repartition(
-            max(1, spark.sparkContext.defaultParallelism))
+        folders = spread(level.where("is_dir").select("root", F.col("path").alias("folder")))
     deep = folders.mapInPandas(_list_partition(True, default), LISTING_SCHEMA).where(~F.col("is_dir"))
     out = deep
     for f in files:
@@ -76,7 +76,7 @@ def read_texts(files: DataFrame, location_col: str = "location") -> DataFrame:
                     out.append((file_id, f.read().decode("utf-8", errors="replace")))
             yield pd.DataFrame(out, columns=["file_id", "text"])
 
-    return files.select("file_id", location_col).mapInPandas(run, "file_id long, text string")
+    return spread(files.select("file_id", location_col)).mapInPandas(run, "file_id long, text string")
 
 
 def text_lines(texts: DataFrame) -> DataFrame:
