@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from landgate.operators import messages as m
 from landgate.plans.pipeline import derive_columns
+from landgate.session import task_count
 from landgate.streaming import ingest as si
 from landgate.streaming import stateful as st
 
@@ -118,3 +119,17 @@ def test_stop_mid_run_and_restart_delivers_each_row_once(spark, scratch):
     want = spark.createDataFrame(rows, DDL)
     assert got.count() == len(rows)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_files_of_a_batch_are_listed_by_few_tasks(spark, scratch):
+    spark.range(40).repartition(40).write.parquet(f"{scratch}/landing")
+    before = spark.conf.get(si.LISTING_TASKS)
+    seen = []
+
+    def deliver(batch, batch_id):
+        seen.append((int(spark.conf.get(si.LISTING_TASKS)), batch.count()))
+
+    stream = si.file_stream(spark, f"{scratch}/landing", "id long")
+    assert si.run_until_caught_up(stream.writeStream.foreachBatch(deliver), f"{scratch}/checkpoint") == 40
+    assert seen == [(task_count(spark), 40)]
+    assert spark.conf.get(si.LISTING_TASKS) == before
