@@ -17,9 +17,12 @@ from landgate.functions.text import (
     trim_blanks_and_tabs,
 )
 from landgate.functions.times import hours_between, utc_date
+from landgate.session import task_count
 
 MESSAGE_COLUMNS = ["comm_id", "file_id", "user_id", "fecha", "estado", "channel", "subject", "recipient",
                    "tags", "event_at"]
+# Whole message rows that one task compares: a few hundred megabytes.
+ROWS_PER_TASK = 500_000
 LATEST_STATE_COLUMNS = ["comm_id", "estado", "event_at", "file_id", "user_id", "channel"]
 
 
@@ -42,8 +45,12 @@ def cleaned_core(comm: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def dedupe_communications(comm: DataFrame) -> DataFrame:
-    """One row per distinct message row, with how many times it occurred."""
-    return comm.groupBy(*MESSAGE_COLUMNS).agg(F.count("*").alias("n_copies"))
+    """One row per distinct message row, with how many times it occurred.
+
+    Nearly all rows are distinct, so a task holds about as many as it reads: the tasks grow in number with the rows.
+    """
+    tasks = max(task_count(comm.sparkSession), -(-comm.count() // ROWS_PER_TASK))
+    return comm.repartition(tasks, *MESSAGE_COLUMNS).groupBy(*MESSAGE_COLUMNS).agg(F.count("*").alias("n_copies"))
 
 
 def latest_order() -> Column:
